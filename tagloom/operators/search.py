@@ -31,7 +31,7 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def latest_ok_pages(responses: DataFrame, max_offset: int | None = None) -> DataFrame:
+def latest_ok_pages(responses: DataFrame, max_offset: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (query, offset), the latest status-200 response by (requested_at, response_id).
 
     Copies of a response tie on both keys and carry the same page, so they need no dedupe.
@@ -42,8 +42,8 @@ def latest_ok_pages(responses: DataFrame, max_offset: int | None = None) -> Data
         ok = ok.where(F.col("offset") < max_offset)
     best = F.max_by(F.struct("response_id", "requested_at", "ingested_at", "images"),
                     F.struct("requested_at", "response_id"))
-    return (ok.groupBy("query", "offset").agg(best.alias("p"))
-            .select("query", "offset", "p.response_id", "p.requested_at", "p.ingested_at", "p.images"))
+    return (ok.groupBy(*by, "query", "offset").agg(best.alias("p"))
+            .select(*by, "query", "offset", "p.response_id", "p.requested_at", "p.ingested_at", "p.images"))
 
 
 def explode_hits(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -78,9 +78,9 @@ def label_hits(hits: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.join(query_classes(rules), "query", "inner")
 
 
-def cap_per_class(labelled: DataFrame, n: int = 200) -> DataFrame:
+def cap_per_class(labelled: DataFrame, n: int = 200, by: tuple[str, ...] = ()) -> DataFrame:
     """Keep the ``n`` hits per (project, tag_name) smallest by (rank, query); null URLs count."""
-    w = Window.partitionBy("project", "tag_name").orderBy("rank", "query", "content_url")
+    w = Window.partitionBy(*by, "project", "tag_name").orderBy("rank", "query", "content_url")
     return labelled.withColumn("row_no", F.row_number().over(w)).where(F.col("row_no") <= n)
 
 
@@ -107,7 +107,7 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.dropna(how="any", subset=subset)
 
 
-def collapse_urls(capped: DataFrame, keep: str = "last") -> DataFrame:
+def collapse_urls(capped: DataFrame, keep: str = "last", by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (project, content_url) among non-null URLs.
 
     ``tag_name`` (with its ``class_ord`` and ``rank``) is the hit with the greatest
@@ -119,9 +119,9 @@ def collapse_urls(capped: DataFrame, keep: str = "last") -> DataFrame:
     order = F.struct("class_ord", "rank", "tag_name")
     best = F.max_by(F.struct("tag_name", "class_ord", "rank"), order)
     return (capped.where(F.col("content_url").isNotNull())
-            .groupBy("project", "content_url")
+            .groupBy(*by, "project", "content_url")
             .agg(best.alias("b"), F.array_sort(F.collect_set("tag_name")).alias("all_tags"))
-            .select("project", "content_url", "b.tag_name", "b.class_ord", "b.rank", "all_tags",
+            .select(*by, "project", "content_url", "b.tag_name", "b.class_ord", "b.rank", "all_tags",
                     F.size("all_tags").alias("n_classes")))
 
 
@@ -131,11 +131,11 @@ def first_tag_ids(tags: DataFrame) -> DataFrame:
             .agg(F.min_by("tag_id", F.struct("created_at", "tag_id")).alias("tag_id")))
 
 
-def training_examples(capped: DataFrame, tags: DataFrame, old: str, new: str) -> DataFrame:
+def training_examples(capped: DataFrame, tags: DataFrame, old: str, new: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Collapsed, rewritten and tag-resolved examples; classes whose tag does not resolve drop."""
-    collapsed = collapse_urls(capped)
+    collapsed = collapse_urls(capped, by=by)
     return (collapsed.join(first_tag_ids(tags), ["project", "tag_name"], "inner")
-            .select("project", F.col("content_url").alias("source_url"),
+            .select(*by, "project", F.col("content_url").alias("source_url"),
                     rewrite_url(F.col("content_url"), old, new).alias("url"),
                     "tag_name", "tag_id", F.col("class_ord").cast("int").alias("class_ord"),
                     F.col("rank").cast("long").alias("rank")))

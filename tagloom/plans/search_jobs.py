@@ -259,3 +259,90 @@ def search_results_ingest(spark: SparkSession, root: str, out: str | None = None
     for name, df in parts.items():
         write_table(df, sub(out, name))
     return spark.read.parquet(sub(out, "hits")).select(*INGEST_COLUMNS)
+
+
+def stage_chain(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The training-set build as a saved chain of parameterised stages, loaded and run again."""
+    from pyspark.ml import PipelineModel
+
+    from tagloom.operators.stages import training_set_chain
+    from tagloom.sources.tables import table_path
+    (responses,) = tables(spark, root, "search_results")
+    chain = training_set_chain(table_path(root, "request_labels"), table_path(root, "vision_tags"))
+    out = output_dir(spark, "stage_chain", out)
+    chain.write().overwrite().save(sub(out, "chain"))
+    return PipelineModel.load(sub(out, "chain")).transform(responses)
+
+
+def _committed_days(spark: SparkSession, progress: str) -> list:
+    import os
+    if not os.path.exists(progress):
+        return []
+    return [r["day"] for r in spark.read.parquet(progress).select("day").collect()]
+
+
+def training_sets_by_day(pages_rows: DataFrame, rules: DataFrame, tags: DataFrame, days: list) -> DataFrame:
+    """The training set as of the end of each day in ``days``, keyed by ``as_of``.
+
+    ``pages_rows`` are status-200 responses (below the page limit) with their ingest ``day``;
+    a row counts for every listed day on or after its own. The replication is bounded by the
+    number of days in one run, and every later step is keyed by ``as_of`` first.
+    """
+    first, last = days[0], days[-1]
+    targets = F.sequence(F.greatest(F.col("day"), F.lit(first)), F.lit(last))
+    spread = pages_rows.withColumn("as_of", F.explode(targets)).drop("day")
+    state = S.latest_ok_pages(spread, by=("as_of",))
+    hits = S.photo_hits(S.explode_hits(state, keep=["as_of", "query", "offset", "response_id"]))
+    labelled = S.label_hits(hits.select("as_of", "query", "offset", "response_id", "position", "rank",
+                                        "content_url"), rules)
+    capped = S.cap_per_class(labelled, CAP, by=("as_of",))
+    return S.training_examples(capped, tags, SHOP_DOMAIN, ASSET_DOMAIN, by=("as_of",)), state
+
+
+def incremental_training_set(spark: SparkSession, root: str, out: str | None = None,
+                             days_per_run: int = 31, stop_after: int | None = None) -> DataFrame:
+    """Maintain the search training set one ingest day (UTC) at a time, resumable.
+
+    After day d commits, ``table/day=d`` equals the training set over every response ingested
+    up to the end of d; a late response counts on the day it lands. The state carried from one
+    run to the next is the latest status-200 page per (query, offset) - bounded by queries x
+    pages, not by the responses seen. Days still to apply are taken in runs of up to
+    ``days_per_run`` days (one Spark job per run): each run folds its days into the state,
+    writes one committed partition per day, then records those days in ``progress``. A
+    restart resumes after the last recorded day, so no day is applied twice. ``stop_after``
+    ends after that many runs (a planned stop); the returned table is the last committed one.
+    """
+    import datetime as dt
+    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags")
+    out = output_dir(spark, "incremental_training_set", out)
+    progress, state_root, table_root = sub(out, "progress"), sub(out, "state"), sub(out, "table")
+    limit = PAGES * PAGE_SIZE
+    ok = (responses.where((F.col("status") == 200) & (F.col("offset") < limit))
+          .select("query", "offset", "response_id", "requested_at", "ingested_at", "images", "status"))
+    all_days = [r["day"] for r in ok.select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()]
+    done = _committed_days(spark, progress)
+    last = max(done) if done else None
+    todo = [d for d in all_days if last is None or d > last]
+    runs = 0
+    while todo and (stop_after is None or runs < stop_after):
+        chunk, todo = todo[:days_per_run], todo[days_per_run:]
+        start = dt.datetime.combine(chunk[0], dt.time())
+        end = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time())
+        rows = (ok.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
+                .withColumn("day", F.to_date("ingested_at")))
+        if last is not None:
+            prev = spark.read.parquet(sub(state_root, f"day={last}"))
+            rows = rows.unionByName(prev.select("query", "offset", "response_id", "requested_at", "ingested_at",
+                                                "images", F.lit(200).alias("status"), F.lit(chunk[0]).alias("day")))
+        examples, state = training_sets_by_day(rows, rules, tags, chunk)
+        write_table(examples.withColumnRenamed("as_of", "day"), table_root, partition_by=["day"])
+        final_state = state.where(F.col("as_of") == F.lit(chunk[-1])).drop("as_of")
+        write_table(final_state, sub(state_root, f"day={chunk[-1]}"))
+        spark.createDataFrame([(d,) for d in chunk], "day date").write.mode("append").parquet(progress)
+        last = chunk[-1]
+        runs += 1
+    if last is None:
+        return spark.createDataFrame([], "project string, source_url string, url string, tag_name string, "
+                                         "tag_id string, class_ord int, rank long")
+    return spark.read.parquet(sub(table_root, f"day={last}")).select(
+        "project", "source_url", "url", "tag_name", "tag_id", "class_ord", "rank")
