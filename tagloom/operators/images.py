@@ -294,3 +294,41 @@ def geometry(df: DataFrame, image_col: str = "image", orientation_col: str = "or
         F.when(valid, F.floor(F.col("cap_height") / 2) - F.floor(side / 2)).cast("int").alias("y0"),
         valid.alias("valid"))
 
+
+
+def score_images(prepared: DataFrame, make_model: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                 batch_size: int = 64, id_col: str = "photo_id") -> DataFrame:
+    """Run a caller-supplied model over prepared images in batches: (id, vector, error).
+
+    ``make_model()`` runs once per partition on the executor (load the exported model there)
+    and returns a function from a (n, height, width, 3) uint8 array to an (n, d) array. Rows
+    that failed preparation keep their error and get no vector.
+    """
+    schema = pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float32())), ("error", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = make_model()
+        pending: list[dict] = []
+
+        def flush():
+            good = [r for r in pending if r["error"] is None]
+            vectors = {}
+            if good:
+                x = np.stack([np.frombuffer(r["data"], dtype=np.uint8).reshape(r["height"], r["width"], 3)
+                              for r in good])
+                out = np.asarray(model(x), dtype=np.float32)
+                vectors = {id(r): out[i].tolist() for i, r in enumerate(good)}
+            rows = [{"id": r["id"], "vector": vectors.get(id(r)), "error": r["error"]} for r in pending]
+            return pa.RecordBatch.from_pylist(rows, schema=schema)
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                pending.append(row)
+                if len(pending) >= batch_size:
+                    yield flush()
+                    pending = []
+        if pending:
+            yield flush()
+
+    cols = prepared.select(F.col(id_col).alias("id"), "height", "width", "data", "error")
+    return cols.mapInArrow(run, "id long, vector array<float>, error string").withColumnRenamed("id", id_col)

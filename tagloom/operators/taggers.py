@@ -135,3 +135,37 @@ def score_logistic(model: LogisticRegressionModel, labels: list[str], rows: Data
                         lambda i: F.struct(F.element_at(tags, i).alias("tag"),
                                            F.element_at(probs, i).alias("probability")))
     return scored.select("score_id", F.inline(pairs))
+
+
+# ---------------------------------------------------------------- several tags per example
+
+def fit_multi_tag(train: DataFrame, features_col: str = "features", tags_col: str = "tags",
+                  max_iter: int = 50, reg: float = 1e-2) -> dict:
+    """One binary logistic regression per tag (yes when the example carries it).
+
+    The tag list is read from the data (a project's tags: a short list); each model is an
+    ordinary distributed MLlib fit over all examples.
+    """
+    tags = [r[0] for r in train.select(F.explode(tags_col)).distinct().orderBy(1).collect()]
+    models = {}
+    data = train.select(array_to_vector(F.col(features_col).cast("array<double>")).alias("features"), tags_col)
+    for tag in tags:
+        labelled = data.select("features", F.array_contains(tags_col, tag).cast("double").alias("y"))
+        lr = LogisticRegression(featuresCol="features", labelCol="y", family="binomial", maxIter=max_iter,
+                                regParam=reg)
+        models[tag] = lr.fit(labelled)
+    return models
+
+
+def predict_multi_tag(models: dict, rows: DataFrame, id_col: str, features_col: str = "features") -> DataFrame:
+    """(id, tag, probability) for every row and tag: each tag's own yes-probability."""
+    feats = rows.select(id_col, array_to_vector(F.col(features_col).cast("array<double>")).alias("features"))
+    parts = []
+    for tag, model in models.items():
+        scored = model.transform(feats)
+        parts.append(scored.select(id_col, F.lit(tag).alias("tag"),
+                                   vector_to_array("probability")[1].alias("probability")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.session import job_dir
+from tagloom.session import job_dir, ship_package
 from tagloom.sources.tables import read_table
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Input tables by name; also makes this package importable by the executors' Python."""
+    ship_package(spark)
     return [read_table(spark, root, n) for n in names]
 
 

@@ -58,3 +58,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of one job under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), job, run_id or uuid.uuid4().hex[:12])
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on executors (``addPyFile`` of a zip of it), once per
+    application. Defaults to this package; Python stages pickle functions by module name."""
+    import shutil
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    sc = spark.sparkContext
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="pyfiles-")
+    base = os.path.join(staging, os.path.basename(package_dir))
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
