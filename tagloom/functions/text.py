@@ -11,12 +11,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Java regex for one word: a maximal run of Unicode letters.
 WORD = r"\p{L}+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (Spark has no built-in for it); Arrow-batched."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
