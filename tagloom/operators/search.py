@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.columns import rewrite_url
 
+LABEL_FIELDS = ["position", "content_url", "image_type"]
 HIT_FIELDS = ["position", "content_url", "host_page_url", "name", "encoding_format", "width", "height",
               "image_type"]
 
@@ -31,15 +32,19 @@ def unique_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def latest_ok_pages(responses: DataFrame, max_offset: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+def latest_ok_pages(responses: DataFrame, max_offset: int | None = None, by: tuple[str, ...] = (),
+                    fields: list[str] | None = None) -> DataFrame:
     """Per (query, offset), the latest status-200 response by (requested_at, response_id).
 
     Copies of a response tie on both keys and carry the same page, so they need no dedupe.
     The ``max_by`` aggregate combines map-side, so each map task ships one page per key.
+    With ``fields``, hits keep only those fields before anything is shuffled.
     """
     ok = responses.where(F.col("status") == 200)
     if max_offset is not None:
         ok = ok.where(F.col("offset") < max_offset)
+    if fields is not None:
+        ok = ok.withColumn("images", F.transform("images", lambda h: F.struct(*[h[f].alias(f) for f in fields])))
     best = F.max_by(F.struct("response_id", "requested_at", "ingested_at", "images"),
                     F.struct("requested_at", "response_id"))
     return (ok.groupBy(*by, "query", "offset").agg(best.alias("p"))
@@ -51,8 +56,9 @@ def explode_hits(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``rank = offset + position``. Null and empty lists give no rows."""
     keep = keep if keep is not None else [c for c in pages.columns if c != "images"]
     exploded = pages.select(*keep, F.posexplode("images").alias("idx", "hit"))
+    present = [f for f in HIT_FIELDS if f in exploded.schema["hit"].dataType.fieldNames()]
     return exploded.select(*keep, F.col("idx").cast("int").alias("idx"),
-                           *[F.col(f"hit.{f}").alias(f) for f in HIT_FIELDS],
+                           *[F.col(f"hit.{f}").alias(f) for f in present],
                            (F.col("offset") + F.col("hit.position")).alias("rank"))
 
 
@@ -86,7 +92,7 @@ def cap_per_class(labelled: DataFrame, n: int = 200, by: tuple[str, ...] = ()) -
 
 def class_hits(responses: DataFrame, rules: DataFrame, pages: int = 100, page_size: int = 10) -> DataFrame:
     """Labelled photo hits of the latest status-200 page per (query, offset) below the page limit."""
-    latest = latest_ok_pages(responses, max_offset=pages * page_size)
+    latest = latest_ok_pages(responses, max_offset=pages * page_size, fields=LABEL_FIELDS)
     hits = photo_hits(explode_hits(latest, keep=["query", "offset", "response_id"]))
     return label_hits(hits.select("query", "offset", "response_id", "position", "rank", "content_url"), rules)
 

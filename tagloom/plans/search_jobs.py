@@ -275,8 +275,8 @@ def stage_chain(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def _committed_days(spark: SparkSession, progress: str) -> list:
-    import os
-    if not os.path.exists(progress):
+    from tagloom.session import path_exists
+    if not path_exists(spark, progress):
         return []
     return [r["day"] for r in spark.read.parquet(progress).select("day").collect()]
 

@@ -27,8 +27,8 @@ def upsert_by_key(new: DataFrame, table_path: str, key: list[str], spark: SparkS
     The stored table is bucketed by nothing; the merge is a left-anti join of the old rows
     against the new keys, written to a fresh folder that becomes the table.
     """
-    import os
-    if os.path.exists(table_path):
+    from tagloom.session import path_exists
+    if path_exists(spark, table_path):
         old = spark.read.parquet(table_path)
         merged = old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
         staging = table_path + ".next"

@@ -36,23 +36,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint dir). Only a
-    local-mode session without one gets a fresh folder of its own; a cluster session without
-    a shared folder is an error, because a machine-local folder would not survive a lost
-    executor.
+    Read from the session: the context's checkpoint dir, else the ``spark.checkpoint.dir``
+    setting. Only a local-mode session without one gets a fresh folder of its own; a cluster
+    session without a shared folder is an error, because a machine-local folder would not
+    survive a lost executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    root = tempfile.mkdtemp(prefix="tagloom-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagloom-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
@@ -78,3 +76,15 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path (other paths unchanged)."""
+    return path[len("file:"):] if path.startswith("file:") else path
