@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import search as S
 from tagloom.operators.tags import first_tag_ids
 from tagloom.plans.common import output_dir, sub, tables, write_table
+from tagloom.session import checkpoint_root
 
 PAGES = 100
 PAGE_SIZE = 10
@@ -110,14 +111,18 @@ def collapse_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_search_training_set(responses: DataFrame, rules: DataFrame, tags: DataFrame, pages: int = PAGES,
-                              cap: int = CAP, old: str = SHOP_DOMAIN, new: str = ASSET_DOMAIN) -> dict[str, DataFrame]:
-    """The training set with its side outputs, all lazy.
+                              cap: int = CAP, old: str = SHOP_DOMAIN, new: str = ASSET_DOMAIN,
+                              reuse: bool = False) -> dict[str, DataFrame]:
+    """The training set with its side outputs.
 
     ``examples``: one row per (project, source_url); ``unresolved_rules``: search rules whose tag
     name has no tag in the project; ``class_counts``: capped rows with a URL per class before the
-    URL collapse.
+    URL collapse. With ``reuse`` the capped hits (at most ``cap`` per class) are checkpointed
+    once to the shared checkpoint folder, so the outputs do not each rescan the responses.
     """
     capped = S.capped_hits(responses, rules, n=cap, pages=pages)
+    if reuse:
+        capped = capped.checkpoint(eager=True)
     examples = S.training_examples(capped, tags, old, new)
     resolved = first_tag_ids(tags)
     unresolved = (S.search_rules(rules).join(resolved, ["project", "tag_name"], "left_anti")
@@ -134,7 +139,8 @@ def search_training_set(spark: SparkSession, root: str, out: str | None = None)
     ``class_counts`` under ``out`` (default: a fresh folder under the checkpoint root).
     """
     responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags")
-    parts = build_search_training_set(responses, rules, tags)
+    checkpoint_root(spark)
+    parts = build_search_training_set(responses, rules, tags, reuse=True)
     out = output_dir(spark, "search_training_set", out)
     write_table(parts["examples"], sub(out, "examples"), partition_by=["project"])
     write_table(parts["unresolved_rules"], sub(out, "unresolved_rules"))
@@ -238,27 +244,31 @@ INGEST_COLUMNS = ["response_id", "query", "offset", "requested_at", "ingested_at
                   "content_url", "host_page_url", "name", "encoding_format", "width", "height", "image_type"]
 
 
-def split_ingest(responses: DataFrame) -> dict[str, DataFrame]:
-    """Validate responses (copies once): hits, failed responses and unusable hits."""
+def ingest_rows(responses: DataFrame) -> DataFrame:
+    """Validate responses (copies once) in one pass: every row carries ``kind`` = ``hit``,
+    ``unusable_hit`` (no usable http(s) URL) or ``failed_response`` (non-200 or null images,
+    one row per response with its status and null hit fields)."""
     uniq = S.unique_responses(responses)
     usable = (F.col("status") == 200) & F.col("images").isNotNull()
-    failed = uniq.where(~usable).select("response_id", "query", "offset", "status", "requested_at", "ingested_at")
-    hits = S.explode_hits(uniq.where(usable),
-                          keep=["response_id", "query", "offset", "requested_at", "ingested_at"])
-    good_url = F.coalesce(F.regexp_like(F.trim("content_url"), F.lit("^https?://")), F.lit(False))
-    return {"hits": hits.where(good_url).select(*INGEST_COLUMNS),
-            "failed_responses": failed,
-            "unusable_hits": hits.where(~good_url).select(*INGEST_COLUMNS)}
+    # A failed response keeps one row with an empty hit so the same explode carries it.
+    blank = F.array(F.lit(None).cast(uniq.schema["images"].dataType.elementType))
+    rows = uniq.withColumn("usable", usable).withColumn(
+        "images", F.when(F.col("usable"), F.col("images")).otherwise(blank))
+    hits = S.explode_hits(rows, keep=["response_id", "query", "offset", "requested_at", "ingested_at", "status",
+                                      "usable"])
+    good = F.coalesce(F.regexp_like(F.trim("content_url"), F.lit("^https?://")), F.lit(False))
+    kind = (F.when(~F.col("usable"), F.lit("failed_response")).when(good, F.lit("hit"))
+            .otherwise(F.lit("unusable_hit")))
+    return hits.select(*INGEST_COLUMNS, "status", kind.alias("kind"))
 
 
 def search_results_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land hits of valid responses as a flat deduplicated table; quarantine the rest."""
     (responses,) = tables(spark, root, "search_results")
-    parts = split_ingest(responses)
     out = output_dir(spark, "search_results_ingest", out)
-    for name, df in parts.items():
-        write_table(df, sub(out, name))
-    return spark.read.parquet(sub(out, "hits")).select(*INGEST_COLUMNS)
+    write_table(ingest_rows(responses), sub(out, "landed"), partition_by=["kind"])
+    landed = spark.read.parquet(sub(out, "landed"))
+    return landed.where(F.col("kind") == "hit").select(*INGEST_COLUMNS)
 
 
 def stage_chain(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -218,3 +218,25 @@ def test_fetch_retries_and_errors(spark):
     assert got["http://a/busy"]["status"] == 200 and got["http://a/busy"]["attempts"] == 2
     assert got["http://a/down"]["status"] is None and got["http://a/down"]["attempts"] == 3
     assert bytes(got["http://a/ok"]["content"]) == b"http://a/ok"
+
+
+def test_listing_cards_get_sorted_first_created_tag_ids(spark):
+    from datetime import datetime
+
+    from tagloom.plans.listing_jobs import labelled_cards
+    from tagloom.sources.tables import SCHEMAS
+    card = '<li class="product-tile"><div class="tile-image"><img class="tile-img" src="/{}.jpg"></div></li>'
+    pages = spark.createDataFrame([
+        (1, "u1", "/c/a", 1, datetime(2026, 3, 1), 200, "text/html", card.format(1) + card.format(2)),
+        (2, "u2", "/c/a", 2, datetime(2026, 3, 1), 404, "text/html", card.format(3)),
+        (3, "u3", "/c/none", 1, datetime(2026, 3, 1), 200, "text/html", card.format(4)),
+        (4, "u4", "/c/a", 3, datetime(2026, 3, 1), 200, "text/html", None),
+    ], SCHEMAS["listing_pages"])
+    rules = spark.createDataFrame([(9, "p", "listing", "/c/a", ["b", "a", "missing", "A "], None, datetime(2026, 1, 1))],
+                                  SCHEMAS["request_labels"])
+    tags = spark.createDataFrame([("id-b", "p", "b", datetime(2026, 1, 2)), ("id-a2", "p", "a", datetime(2026, 1, 3)),
+                                  ("id-a1", "p", "a", datetime(2026, 1, 1)), ("id-x", "q", "missing", datetime(2026, 1, 1))],
+                                 SCHEMAS["vision_tags"])
+    got = sorted(tuple(r) for r in labelled_cards(pages, rules, tags).select("page_id", "position", "src", "tag_ids")
+                 .collect())
+    assert got == [(1, 0, "/1.jpg", ["id-a1", "id-b"]), (1, 1, "/2.jpg", ["id-a1", "id-b"])]
