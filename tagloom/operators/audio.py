@@ -154,3 +154,12 @@ def inventory(decoded: DataFrame, clips: DataFrame) -> DataFrame:
         F.count("*").alias("n_clips"), F.count(F.when(valid, 1)).alias("n_valid"),
         F.coalesce(F.sum(F.when(valid, F.col("duration_ms"))), F.lit(0)).cast("long").alias("total_ms"),
         F.count(F.when(ready, 1)).alias("n_mono16k_ready"))
+
+
+def read_audio(spark, path: str, pattern: str = "*.wav") -> DataFrame:
+    """Decode every WAV file under ``path``: one row per file with its ``path``, format fields,
+    frames, duration, PCM and error. Files are keyed by a 64-bit hash of their path."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    keyed = files.select(F.xxhash64("path").alias("clip_id"), "path", "content")
+    decoded = decode_audio(keyed)
+    return keyed.select("clip_id", "path").join(decoded, "clip_id").drop("clip_id")

@@ -199,8 +199,8 @@ def paged_search(requests: DataFrame, catalog: DataFrame, page_size: int = 10, m
     candidates = rarest.unionByName(no_terms).join(item_terms.unionByName(head), "term")
     matches = candidates.where(F.size(F.array_except("qterms", "terms")) == 0).select("query", "url")
     w = Window.partitionBy("query").orderBy("url")
-    ranked = matches.withColumn("rank", F.row_number().over(w) - 1).where(F.col("rank") < max_rank)
-    ranked = ranked.withColumn("offset", (F.floor(F.col("rank") / page_size) * page_size).cast("long"))
+    ranked = matches.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= max_rank)
+    ranked = ranked.withColumn("rank", F.col("rn") - 1).withColumn("offset", (F.floor(F.col("rank") / page_size) * page_size).cast("long"))
     pages = (ranked.groupBy("query", "offset")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("rank").cast("long").alias("rank"), "url"))).alias("hits")))
     empty = F.array().cast("array<struct<rank:bigint,url:string>>")

@@ -96,3 +96,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
+
+
+def read_label_file(spark: SparkSession, path: str) -> DataFrame:
+    """A label file (one label per line, line position = class index) as (label_idx, label).
+
+    The file is read whole; one final line feed is dropped, lines are stripped of white space
+    (carriage returns included) and blank lines keep their index.
+    """
+    from pyspark.sql import functions as F
+
+    from tagloom.functions.columns import label_lines
+    text = spark.read.text(path, wholetext=True)
+    return (text.select(F.posexplode(label_lines(F.col("value"))).alias("label_idx", "label"))
+            .select(F.col("label_idx").cast("int").alias("label_idx"), "label"))

@@ -1,5 +1,6 @@
 """Listing-page cards, image operators, WAV decoding and fetching on hand-made inputs."""
 
+import os
 import struct
 import sys
 
@@ -240,3 +241,16 @@ def test_listing_cards_get_sorted_first_created_tag_ids(spark):
     got = sorted(tuple(r) for r in labelled_cards(pages, rules, tags).select("page_id", "position", "src", "tag_ids")
                  .collect())
     assert got == [(1, 0, "/1.jpg", ["id-a1", "id-b"]), (1, 1, "/2.jpg", ["id-a1", "id-b"])]
+
+
+def test_read_audio_and_label_files(spark, tmp_path):
+    from tagloom.operators.audio import read_audio
+    from tagloom.sources.tables import read_label_file
+    (tmp_path / "a.wav").write_bytes(wav(frames=16))
+    (tmp_path / "b.wav").write_bytes(b"<html>error page</html>")  # made-up error page saved as audio
+    got = {os.path.basename(r["path"]): r for r in read_audio(spark, str(tmp_path)).collect()}
+    assert got["a.wav"]["n_frames"] == 16 and got["a.wav"]["error"] is None
+    assert got["b.wav"]["error"] is not None
+    (tmp_path / "labels.txt").write_text(" a \r\n\r\nb\n")
+    assert [tuple(r) for r in read_label_file(spark, str(tmp_path / "labels.txt")).collect()] == [
+        (0, "a"), (1, ""), (2, "b")]
