@@ -68,3 +68,14 @@ def intent_response_agreement(spark: SparkSession, root: str) -> DataFrame:
     return (service.select("response_id", F.col("intent").alias("service_intent"))
             .join(local.select("response_id", F.col("intent").alias("local_intent")), "response_id")
             .groupBy("service_intent", "local_intent").agg(F.count("*").alias("n")))
+
+
+def suspect_intent_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled commands whose label disagrees with the intent model trained on the whole
+    labelled log: candidates for relabelling."""
+    (utt,) = tables(spark, root, "utterances")
+    labelled = utt.where(F.col("intent").isNotNull() & F.col("text").isNotNull())
+    predicted = IN.classify_intents(IN.train_intents(labelled), labelled, "utterance_id")
+    return (labelled.select("utterance_id", "text", "intent")
+            .join(predicted.select("utterance_id", F.col("intent").alias("predicted"), "log_score"), "utterance_id")
+            .where(F.col("predicted") != F.col("intent")))

@@ -356,3 +356,16 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
                                          "tag_id string, class_ord int, rank long")
     return spark.read.parquet(sub(table_root, f"day={last}")).select(
         "project", "source_url", "url", "tag_name", "tag_id", "class_ord", "rank")
+
+
+def late_responses(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
+    """Per ingest day (UTC): responses landed (copies once), how many landed more than a day
+    after their request, and the longest delay in hours."""
+    (responses,) = tables(spark, root, "search_results")
+    uniq = S.unique_responses(responses.select("response_id", "requested_at", "ingested_at"))
+    delay = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
+             - F.unix_micros(F.col("requested_at").cast("timestamp"))) / 3.6e9
+    return (uniq.groupBy(F.to_date("ingested_at").alias("ingest_day"))
+            .agg(F.count("*").alias("n_responses"),
+                 F.count(F.when(delay > late_after_hours, 1)).alias("n_late"),
+                 F.max(delay).alias("max_delay_hours")))

@@ -29,6 +29,7 @@ JOBS = {
     "approx_distinct_urls": search_jobs.approx_distinct_urls,
     "search_results_ingest": search_jobs.search_results_ingest,
     "stage_chain": search_jobs.stage_chain,
+    "late_responses": search_jobs.late_responses,
     "resolve_tags": tag_jobs.resolve_tags,
     "tag_id_audit": tag_jobs.tag_id_audit,
     "read_labels": score_jobs.read_labels,
@@ -49,6 +50,7 @@ JOBS = {
     "sentiment_response_agreement": text_jobs.sentiment_response_agreement,
     "keep_ok": listing_jobs.keep_ok,
     "image_geometry": image_jobs.image_geometry,
+    "duplicate_photos": image_jobs.duplicate_photos,
     "centroid_tagger": model_jobs.centroid_tagger,
     "similar_items": model_jobs.similar_items,
     "streaming_search_ingest": streaming_jobs.streaming_search_ingest,
