@@ -23,9 +23,6 @@ RESIZE = 256
 CROP = 227
 FLUSH_ROWS = 64
 
-INPUT_COLUMNS = ["photo_id", "orientation", "height", "width", "nChannels", "mode", "data"]
-
-
 class ImageError(ValueError):
     pass
 

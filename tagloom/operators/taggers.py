@@ -32,7 +32,8 @@ def labelled_examples(scores: DataFrame, dim: int = DIM) -> DataFrame:
                     F.col("embedding").cast("array<double>").alias("emb")))
 
 
-def held_out(df: DataFrame) -> Column:
+def held_out() -> Column:
+    """Rows kept out of training: photo ids divisible by five (a fixed split, the same every run)."""
     return F.col("photo_id") % 5 == 0
 
 

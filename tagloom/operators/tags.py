@@ -46,17 +46,6 @@ def resolve_tags(rules: DataFrame, tags: DataFrame) -> DataFrame:
                            "tag_id", F.col("tag_id").isNull().alias("missing"))
 
 
-def resolve_tag_lists(items: DataFrame, tags: DataFrame, key: list[str]) -> DataFrame:
-    """Replace ``tag_names`` of each item (keyed by ``key``, with ``project``) by sorted ``tag_ids``.
-
-    Unresolved names are left out; an item whose names all fail keeps an empty list.
-    """
-    names = items.select(*key, "project", F.explode_outer("tag_names").alias("tag_name"))
-    resolved = names.join(first_tag_ids(tags), ["project", "tag_name"], "left")
-    return (resolved.groupBy(*key)
-            .agg(F.array_sort(F.collect_list("tag_id")).alias("tag_ids")))
-
-
 def duplicate_tag_names(tags: DataFrame) -> DataFrame:
     """Tag names a project holds more than once, ids ordered by (created_at, tag_id)."""
     grouped = (tags.groupBy("project", "tag_name")

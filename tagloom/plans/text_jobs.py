@@ -24,8 +24,8 @@ def key_phrases(spark: SparkSession, root: str, k: int = K) -> DataFrame:
 def upsert_by_key(new: DataFrame, table_path: str, key: list[str], spark: SparkSession) -> None:
     """Replace the rows of every key present in ``new`` and keep the others (a merge by key).
 
-    The stored table is bucketed by nothing; the merge is a left-anti join of the old rows
-    against the new keys, written to a fresh folder that becomes the table.
+    The merge is a left-anti join of the stored rows against the new keys plus the new rows,
+    staged in a sibling folder and then written over the table.
     """
     from tagloom.session import path_exists
     if path_exists(spark, table_path):
