@@ -87,3 +87,22 @@ def ingest(responses: DataFrame) -> dict[str, DataFrame]:
     out["quarantine"] = (usable(responses).where(~F.col("ok") | ~known)
                          .select("response_id", "service", "status", "received_at", "body"))
     return out
+
+
+def unpack_responses(df: DataFrame, json_col: str, shape: str) -> DataFrame:
+    """Flatten stored JSON bodies of one shape: ``keyPhrases`` gives (item, phrase_idx, doc_id,
+    phrase), ``sentiment`` gives (item, doc_id, score), ``intent`` gives (intent, score).
+    Bodies that do not parse as a JSON object give no rows; other columns are kept."""
+    keep = [c for c in df.columns if c != json_col]
+    is_object = F.coalesce(F.try_parse_json(json_col).isNotNull() & F.ltrim(json_col).startswith("{"), F.lit(False))
+    parsed = df.where(is_object).withColumn("b", F.from_json(json_col, BODY_SCHEMAS[shape]))
+    if shape == "intent":
+        return parsed.select(*keep, F.col("b.topScoringIntent.intent").alias("intent"),
+                             F.col("b.topScoringIntent.score").alias("score"))
+    docs = parsed.select(*keep, F.posexplode("b.documents").alias("item", "d"))
+    if shape == "sentiment":
+        return docs.select(*keep, F.col("item").cast("int").alias("item"), F.col("d.id").alias("doc_id"),
+                           F.col("d.score").alias("score"))
+    return (docs.select(*keep, F.col("item").cast("int").alias("item"), F.col("d.id").alias("doc_id"),
+                        F.posexplode("d.keyPhrases").alias("phrase_idx", "phrase"))
+            .withColumn("phrase_idx", F.col("phrase_idx").cast("int")))

@@ -206,3 +206,37 @@ def paged_search(requests: DataFrame, catalog: DataFrame, page_size: int = 10, m
     empty = F.array().cast("array<struct<rank:bigint,url:string>>")
     return (requests.join(pages, ["query", "offset"], "left")
             .select("rule_id", "query", "offset", F.coalesce("hits", empty).alias("hits")))
+
+
+def explode_urls(df: DataFrame, images_col: str = "images") -> DataFrame:
+    """One row per element of a list of hits: the other columns, ``idx`` and the hit's fields."""
+    keep = [c for c in df.columns if c != images_col]
+    exploded = df.select(*keep, F.posexplode(images_col).alias("idx", "hit"))
+    return exploded.select(*keep, F.col("idx").cast("int").alias("idx"), "hit.*")
+
+
+def with_label(df: DataFrame, tag_id: str, col: str = "tag_id") -> DataFrame:
+    """Attach a constant class label (for a hit set that belongs to one class)."""
+    return df.withColumn(col, F.lit(tag_id))
+
+
+def keep_ok(df: DataFrame, status_col: str = "status") -> DataFrame:
+    """Rows fetched with status exactly 200."""
+    return df.where(F.col(status_col) == 200)
+
+
+def rebalance(df: DataFrame, n: int) -> DataFrame:
+    """The same rows in exactly ``n`` partitions (round-robin)."""
+    return df.repartition(n)
+
+
+def head_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows (by ``order_by``) overall, or of each ``by`` group, with ``row_no``.
+
+    Per group it is a ``row_number`` filter, which Spark limits map-side before the shuffle.
+    """
+    order = [F.col(c) for c in (order_by or df.columns)]
+    if not by:
+        return df.orderBy(*order).limit(n)
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("row_no", F.row_number().over(w)).where(F.col("row_no") <= n)

@@ -109,3 +109,20 @@ def test_stage_chain_reloads_with_parameters(spark, sf001, tmp_path):
     assert loaded.stages[2].getOrDefault("n") == 50
     responses = spark.read.schema(SCHEMAS["search_results"]).parquet(table_path(sf001, "search_results"))
     assert multiset(chain.transform(responses).collect()) == multiset(loaded.transform(responses).collect())
+
+
+def test_generic_frame_operators(spark):
+    df = spark.createDataFrame([("a", 3, 200), ("a", 1, 404), ("b", 2, 200), ("a", 2, 200), ("b", 1, 200)],
+                               "k string, rank int, status int")
+    heads = sorted(tuple(r) for r in S.head_rows(df, 2, ["rank"], ["k"]).select("k", "rank", "row_no").collect())
+    assert heads == [("a", 1, 1), ("a", 2, 2), ("b", 1, 1), ("b", 2, 2)]
+    assert [r["rank"] for r in S.head_rows(df, 2, ["rank", "k"]).collect()] == [1, 1]
+    assert S.keep_ok(df).count() == 4
+    assert S.rebalance(df, 3).rdd.getNumPartitions() == 3
+    assert set(r["tag_id"] for r in S.with_label(df, "t1").collect()) == {"t1"}
+    pages = spark.createDataFrame([(1, [(0, "u0", None, None, None, None, None, "photo"),
+                                        (1, None, None, None, None, None, None, None)]), (2, None)],
+                                  SCHEMAS["search_results"].fields[-1].dataType.simpleString().join(
+                                      ["response_id long, images ", ""]))
+    rows = sorted((r["response_id"], r["idx"], r["content_url"]) for r in S.explode_urls(pages).collect())
+    assert rows == [(1, 0, "u0"), (1, 1, None)]

@@ -153,3 +153,18 @@ def test_entities_longest_match_first(spark):
     want = sorted((i, p, k, t) for i, text in enumerate(texts) if text is not None
                   for p, k, t in greedy(words(text), terms))
     assert got == want
+
+
+def test_unpack_responses_shapes_and_bad_bodies(spark):
+    from tagloom.operators.responses import unpack_responses
+    # Made-up service bodies: escaped and raw non-ASCII, a truncated body, an empty list.
+    bodies = [(1, '{"documents":[{"id":"a","keyPhrases":["caf\\u00e9","x"]},{"id":"b","keyPhrases":[]}]}'),
+              (2, '{"documents":[{"id":"c","keyPhrases":["café"]}]'), (3, '{"documents":[]}'), (4, None),
+              (5, '[1,2]')]
+    df = spark.createDataFrame(bodies, "response_id long, body string")
+    got = sorted(tuple(r) for r in unpack_responses(df, "body", "keyPhrases").collect())
+    assert got == [(1, 0, "a", 0, "café"), (1, 0, "a", 1, "x")]
+    scores = spark.createDataFrame([(1, '{"documents":[{"id":"a","score":0.25},{"id":"b","score":null}]}')],
+                                   "response_id long, body string")
+    assert sorted(tuple(r) for r in unpack_responses(scores, "body", "sentiment").collect()) == [
+        (1, 0, "a", 0.25), (1, 1, "b", None)]
