@@ -95,13 +95,18 @@ def key_phrases(docs: DataFrame, lexicon: DataFrame, key: list[str], k: int = 5)
     return ranked.select(*key, F.col("rank").cast("int").alias("rank"), "phrase", "score")
 
 
-def pack_documents(docs: DataFrame, n_batches: int = 64) -> DataFrame:
+def pack_documents(docs: DataFrame, n_batches: int | None = 64, docs_per_batch: int | None = None) -> DataFrame:
     """Group documents into JSON payloads ``{"documents": [{"language", "id", "text"}, ...]}``.
 
-    A document's batch is ``pmod(xxhash64(id), n_batches)``, stable across runs; elements are
-    ordered by id. Choose ``n_batches`` from the data size: a batch is one task's payload.
+    A document's batch is ``pmod(xxhash64(id), n)``, stable across runs; elements are ordered
+    by id. With ``docs_per_batch``, ``n`` is derived from the document count so payloads stay
+    about that size however large the table grows; otherwise ``n = n_batches``.
     """
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)).cast("int")
+    if docs_per_batch:
+        n = max(1, -(-docs.count() // docs_per_batch))
+    else:
+        n = n_batches or 1
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")
     grouped = (docs.select(batch.alias("batch"), F.struct(F.col("doc_id").alias("id"), "language", "text").alias("d"))
                .groupBy("batch").agg(F.array_sort(F.collect_list("d")).alias("ds")))
     elements = F.transform("ds", lambda d: F.struct(d["language"].alias("language"), d["id"].alias("id"),

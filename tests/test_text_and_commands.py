@@ -71,6 +71,8 @@ def test_pack_documents_roundtrip_keeps_text_exactly(spark):
                                  "doc_id string, language string, text string")
     packed = TX.pack_documents(docs, 4)
     assert sum(r["n_docs"] for r in packed.collect()) == len(rows)
+    sized = TX.pack_documents(docs, docs_per_batch=5).collect()
+    assert len(sized) <= 7 and sum(r["n_docs"] for r in sized) == len(rows)
     back = sorted(tuple(r) for r in TX.unpack_payloads(packed).collect())
     assert back == sorted(tuple(r) for r in docs.select("doc_id", "language", "text").collect())
 
