@@ -126,3 +126,18 @@ def test_generic_frame_operators(spark):
                                       ["response_id long, images ", ""]))
     rows = sorted((r["response_id"], r["idx"], r["content_url"]) for r in S.explode_urls(pages).collect())
     assert rows == [(1, 0, "u0"), (1, 1, None)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    from tagloom.plans import text_jobs
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((multiset(J.search_training_set(spark, odd_dir).collect()),
+                            multiset(text_jobs.key_phrases(spark, odd_dir).collect()),
+                            multiset(J.class_overlap_report(spark, odd_dir).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
