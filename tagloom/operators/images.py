@@ -224,7 +224,18 @@ def cap_image_size(df: DataFrame, max_side: int = MAX_SIDE) -> DataFrame:
         out = resize(img, cw, ch)
         return {"new_width": cw, "new_height": ch, "data": np.ascontiguousarray(out).tobytes()}
     fn, schema = _flagged(px, {"new_width": "int", "new_height": "int", "data": "binary"})
-    return map_images(df, fn, schema)
+
+    def with_sizes(row):
+        # A side that shrinks to 0 is an error, but the computed size is still reported.
+        out = fn(row)
+        if out["has_error"] and row["data"] is not None and row["height"] and row["width"]:
+            try:
+                _pixels(row)
+                out["new_width"], out["new_height"] = capped_size(row["width"], row["height"], max_side)
+            except ImageError:
+                pass
+        return out
+    return map_images(df, with_sizes, schema)
 
 
 def center_crop(df: DataFrame) -> DataFrame:

@@ -254,3 +254,11 @@ def test_read_audio_and_label_files(spark, tmp_path):
     (tmp_path / "labels.txt").write_text(" a \r\n\r\nb\n")
     assert [tuple(r) for r in read_label_file(spark, str(tmp_path / "labels.txt")).collect()] == [
         (0, "a"), (1, ""), (2, "b")]
+
+
+def test_cap_image_size_reports_a_zero_side_as_error(spark):
+    rows = [(1, None, (None, 2, 4000, 3, 16, bytes(2 * 4000 * 3))), (2, None, (None, 3000, 1000, 3, 16, bytes(3000 * 1000 * 3)))]
+    got = {r["photo_id"]: r for r in IM.cap_image_size(spark.createDataFrame(rows, PHOTO_SCHEMA)).collect()}
+    assert got[1]["has_error"] and got[1]["data"] is None and (got[1]["new_width"], got[1]["new_height"]) == (1600, 0)
+    assert not got[2]["has_error"] and (got[2]["new_width"], got[2]["new_height"]) == (533, 1600)
+    assert len(got[2]["data"]) == 533 * 1600 * 3
