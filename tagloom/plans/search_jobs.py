@@ -327,8 +327,10 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
     out = output_dir(spark, "incremental_training_set", out)
     progress, state_root, table_root = sub(out, "progress"), sub(out, "state"), sub(out, "table")
     limit = PAGES * PAGE_SIZE
+    # Only the hit fields the training set reads are carried (and replicated across days).
+    slim = F.transform("images", lambda h: F.struct(*[h[f].alias(f) for f in S.LABEL_FIELDS]))
     ok = (responses.where((F.col("status") == 200) & (F.col("offset") < limit))
-          .select("query", "offset", "response_id", "requested_at", "ingested_at", "images", "status"))
+          .select("query", "offset", "response_id", "requested_at", "ingested_at", slim.alias("images"), "status"))
     all_days = [r["day"] for r in ok.select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()]
     done = _committed_days(spark, progress)
     last = max(done) if done else None
