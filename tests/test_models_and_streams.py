@@ -34,7 +34,7 @@ def test_exact_similar_items_match_brute_force_with_small_blocks(spark):
     items.append(("a", 99, base[3].tolist()))  # an exact duplicate vector ties with item 3
     df = spark.createDataFrame(items, "model_version string, photo_id long, emb array<double>")
     got = {}
-    for r in SIM.similar_items(df, k=4, block_size=7).collect():
+    for r in SIM.similar_items(df, k=4, block_size=7, query_block_size=11, chunk=3).collect():
         got.setdefault((r["model_version"], r["photo_id"]), []).append((r["rank"], r["neighbor_photo_id"]))
     want = brute_top_k(items, 4)
     assert {key: [q for _, q in sorted(v)] for key, v in got.items()} == want
