@@ -3,7 +3,7 @@ regular tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from tagloom.plans import (command_jobs, image_jobs, listing_jobs, model_jobs, score_jobs, search_jobs, tag_jobs,
+from tagloom.plans import (audio_jobs, command_jobs, image_jobs, listing_jobs, model_jobs, score_jobs, search_jobs, tag_jobs,
                            text_jobs)
 from tagloom.plans.common import expected_sql
 from tagloom.streaming import jobs as streaming_jobs
@@ -66,6 +66,7 @@ JOBS = {
     "train_tagger": model_jobs.train_tagger,
     "predict_tags": model_jobs.predict_tags,
     "image_geometry": image_jobs.image_geometry,
+    "audio_inventory": audio_jobs.audio_inventory,
     "duplicate_photos": image_jobs.duplicate_photos,
     "centroid_tagger": model_jobs.centroid_tagger,
     "similar_items": model_jobs.similar_items,
