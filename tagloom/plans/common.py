@@ -10,10 +10,27 @@ from tagloom.session import job_dir, ship_package
 from tagloom.sources.tables import read_table
 
 
+# Tables whose rows carry per-row work (parsing, Python stages) and that grow with the data.
+GROWING = {"search_results", "listing_pages", "photos", "image_scores", "text_docs", "service_responses",
+           "utterances", "audio_clips"}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """At least one partition per core for a table that arrives in fewer splits (a file stored
+    as one row group is one split). Hash-partitioned by its key, which later groupings by that
+    key reuse; a table already split wider than the cluster is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Input tables by name; also makes this package importable by the executors' Python."""
     ship_package(spark)
-    return [read_table(spark, root, n) for n in names]
+    out = []
+    for n in names:
+        df = read_table(spark, root, n)
+        out.append(spread(df, df.columns[0]) if n in GROWING else df)
+    return out
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
