@@ -85,3 +85,28 @@ def test_default_versions_prefers_marked_then_latest(spark):
     ], "model_version string, project string, trained_at timestamp, is_default boolean, label_file string")
     got = {r["project"]: (r["model_version"], r["n_labels"]) for r in SC.default_versions(models).collect()}
     assert got == {"a": ("a1", 1), "b": ("b2", 3)}
+
+
+def test_score_quantiles_within_rank_bound(spark, data_dir):
+    import os
+
+    from tagloom.plans import score_jobs
+    from tagloom.sources.tables import read_table
+    root = os.path.join(data_dir, "sf0.1")
+    got = {r["model_version"]: r for r in score_jobs.approx_score_quantiles(spark, root).collect()}
+    values = {}
+    for r in read_table(spark, root, "image_scores").select("model_version", "probs").collect():
+        p = r["probs"]
+        if p and all(x is not None and not math.isnan(x) for x in p):
+            values.setdefault(r["model_version"], []).append(float(max(p)))
+    assert set(got) == set(values)
+    for v, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert got[v]["n"] == n
+        for q, col in ((0.5, "q50"), (0.9, "q90"), (0.99, "q99")):
+            value = got[v][col]
+            assert value in xs
+            lo, hi = xs.index(value) + 1, n - xs[::-1].index(value)
+            target = math.ceil(q * n)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
