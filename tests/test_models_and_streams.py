@@ -121,3 +121,13 @@ def test_streaming_sentiment_equals_batch(spark, odd_dir, tmp_path):
     batch = TXJ.document_sentiment(spark, land, out=str(tmp_path / "b"))
     cols = ["doc_id", "score", "sentiment"]
     assert multiset(stream.select(*cols).collect()) == multiset(batch.select(*cols).collect())
+
+
+def test_streaming_listing_cards_equal_batch_and_restart(spark, odd_dir, tmp_path):
+    from tagloom.plans import listing_jobs
+    land = str(tmp_path / "land")
+    copy_tables(odd_dir, land, ["listing_pages", "request_labels", "vision_tags"])
+    out = str(tmp_path / "out")
+    stream = multiset(ST.streaming_listing_cards(spark, land, out=out).collect())
+    assert stream == multiset(listing_jobs.listing_training_set(spark, land, out=str(tmp_path / "b")).collect())
+    assert multiset(ST.streaming_listing_cards(spark, land, out=out).collect()) == stream
