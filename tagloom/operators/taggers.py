@@ -115,7 +115,7 @@ def model_versions(registry_models: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- logistic regression
 
-def fit_logistic(train: DataFrame, version: str, max_iter: int = 100, reg: float = 1e-3):
+def fit_logistic(train: DataFrame, version: str, max_iter: int = 50, reg: float = 1e-3):
     """Multinomial logistic regression for one version; labels indexed in ascending order."""
     labels = [r["label"] for r in train.where(F.col("model_version") == version)
               .select("label").distinct().orderBy("label").collect()]
