@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tagloom.llm.common import WHITE_SPACE, lower_ascii
+from tagloom.llm.common import WHITE_SPACE, lower_ascii, stored
 
 
 def line_key(line: Column) -> Column:
@@ -26,19 +26,19 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     document with the largest id keeps its copies, so no passage leaves the corpus. Kept lines
     are put together again in their order.
 
-    Only hashes are exploded and counted, partly summed before each shuffle, so a line that a
-    third of the corpus holds is no hot spot; texts move once, to meet the keys their document
-    loses. Null text counts as one empty line and stays null; rows repeating an id are one
+    Lines are normalised and hashed once; the stored hashes are counted, partly summed before each
+    shuffle, so a line that a third of the corpus holds is no hot spot. Texts move once, to meet
+    the keys their document loses. Null text counts as one empty line and stays null; rows repeating an id are one
     document; rows without an id neither count nor lose lines. Input columns named ``n_lines``
     or ``n_dropped`` are replaced.
     """
-    keys = (docs.filter(F.col(doc_id).isNotNull())
-            .select(F.col(doc_id).alias("doc"), F.explode(F.split(text, "\n")).alias("line"))
-            .select("doc", line_key(F.col("line")).alias("key"))
-            .filter(F.char_length("key") >= min_chars)
-            .select("doc", key_hash(F.col("key")).alias("hash")))
-    shared = (keys.groupBy("hash").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("last"))
-              .filter(F.col("docs") >= min_docs).select("hash", "last"))
+    keys = stored(docs.filter(F.col(doc_id).isNotNull())
+                  .select(F.col(doc_id).alias("doc"), F.explode(F.split(text, "\n")).alias("line"))
+                  .select("doc", line_key(F.col("line")).alias("key"))
+                  .filter(F.char_length("key") >= min_chars)
+                  .select("doc", key_hash(F.col("key")).alias("hash")), "line_keys")
+    shared = stored(keys.groupBy("hash").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("last"))
+                    .filter(F.col("docs") >= min_docs).select("hash", "last"), "shared_lines")
     lost = (keys.join(shared, "hash").filter("doc < last")
             .groupBy("doc").agg(F.collect_set("hash").alias("lost")))
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")]).alias("row"))
