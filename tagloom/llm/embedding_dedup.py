@@ -168,7 +168,8 @@ def near_duplicate_vectors(table: DataFrame, vec_id: str = "vec_id", embedding:
                                .alias("number")).withColumn("vector", F.when(usable, F.col("vector"))), "vectors")
     distinct = stored(rows.filter("vector is not null").groupBy("vector").agg(
         F.min("number").alias("id"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "distinct_vectors")
-    near = compared(hashed(distinct, tables, cells, spacing).withColumnRenamed("cell", "group"), distinct, min_cosine, False)
+    buckets = stored(hashed(distinct, tables, cells, spacing).withColumnRenamed("cell", "group"), "lattice_cells")
+    near = compared(buckets, distinct, min_cosine, False)
     groups = stored(connected_groups(near.distinct()).select(F.col("root").alias("group"), F.col("node").alias("id")), "groups")
     links = compared(groups, distinct, min_cosine, True).groupBy("id").agg(F.sum("other").alias("links"))
     rooted = stored(distinct.select("id", "copies", "first_id", F.xxhash64("vector").alias("hash")).join(groups, "id", "left")

@@ -15,7 +15,7 @@ from tagloom.session import ship_package
 WORD = re.compile(r"[^\W_]+")
 FEATURES = 1 << 20
 PREFIXES = (4, 5, 6)
-MEMORY = 300_000
+MEMORY = 200_000
 
 
 def word_features(word: str) -> list[int]:
@@ -34,7 +34,7 @@ class ToxicityModel:
 
     weights: dict[int, float]
     bias: float
-    seen: dict[str, list[int]] = field(default_factory=dict, repr=False)
+    seen: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
     def score(self, text: str | None) -> float:
         """Probability between 0 and 1 that ``text`` is toxic, over all its words."""
@@ -44,7 +44,7 @@ class ToxicityModel:
         for word in set(WORD.findall((text or "").lower())):
             found = self.seen.get(word)
             if found is None:
-                found = self.seen[word] = [f for f in word_features(word) if f in self.weights]
+                found = self.seen[word] = tuple(f for f in word_features(word) if f in self.weights)
             if found:
                 telling.update(found)
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[f] for f in sorted(telling)), -50, 50))))
