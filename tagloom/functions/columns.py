@@ -63,10 +63,10 @@ def label_lines(label_file: Column) -> Column:
 
     An empty file gives an empty list; blank lines keep their place as empty labels.
     """
-    body = F.regexp_replace(label_file, "\n$", "")
+    body = F.regexp_replace(label_file, r"\n\z", "")
     lines = F.split(body, "\n", -1)
-    stripped = F.transform(lines, lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
-    return F.when(label_file.isNull(), F.lit(None)).when(body == "", F.array().cast("array<string>")).otherwise(stripped)
+    stripped = F.transform(lines, lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+\z", ""))
+    return F.when(label_file.isNull(), F.lit(None)).when(label_file == "", F.array().cast("array<string>")).otherwise(stripped)
 
 
 def valid_embedding(emb: Column, dim: int = 64) -> Column:

@@ -6,7 +6,7 @@ usable only when the response is a 200 and the body is a single JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import sentiment_label
@@ -19,10 +19,16 @@ BODY_SCHEMAS = {
 }
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether ``body`` is exactly one JSON object; repeated keys and white space around it are fine."""
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    return F.coalesce(body.rlike(r"^\s*\{") & body.rlike(r"\}\s*\z") & (F.size(alone) == 1)
+                      & F.get(alone, F.lit(0)).isNotNull(), F.lit(False))
+
+
 def usable(responses: DataFrame) -> DataFrame:
     """Adds ``ok``: status 200 and a body that parses as one JSON object."""
-    is_object = F.try_parse_json("body").isNotNull() & F.ltrim("body").startswith("{")
-    return responses.withColumn("ok", (F.col("status") == 200) & F.coalesce(is_object, F.lit(False)))
+    return responses.withColumn("ok", F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_object(F.col("body")))
 
 
 def parsed(responses: DataFrame, service: str) -> DataFrame:
@@ -57,36 +63,45 @@ def intent_rows(responses: DataFrame) -> DataFrame:
 FLAT = ["response_id", "service", "kind", "item", "doc_id", "n_phrases", "score", "intent", "message"]
 
 
-def _flat(df: DataFrame, kind: str, item, doc_id, n_phrases, score, intent, message) -> DataFrame:
-    return df.select("response_id", "service", F.lit(kind).alias("kind"), item.cast("int").alias("item"),
-                     doc_id.cast("string").alias("doc_id"), n_phrases.cast("int").alias("n_phrases"),
-                     score.cast("double").alias("score"), intent.cast("string").alias("intent"),
-                     message.cast("string").alias("message"))
+ITEM = ("array<struct<kind:string,item:int,doc_id:string,n_phrases:int,score:double,intent:string,message:string>>")
+
+
+def _items(kind: str, elements: Column, **fields: str) -> Column:
+    """Elements of a parsed list as result items: ``fields`` names the element's field per column."""
+    def item(e: Column, i: Column) -> Column:
+        values = {c: e[f] for c, f in fields.items()}
+        if "n_phrases" in values:
+            values["n_phrases"] = F.size(values["n_phrases"])
+        columns = ("doc_id", "n_phrases", "score", "intent", "message")
+        return F.struct(F.lit(kind).alias("kind"), i.alias("item"), *[values.get(c, F.lit(None)).alias(c) for c in columns])
+
+    return F.coalesce(F.transform(elements, item).cast(ITEM), F.array().cast(ITEM))
 
 
-def ingest(responses: DataFrame) -> dict[str, DataFrame]:
-    """Typed rows per shape plus the quarantined responses.
+def ingest(responses: DataFrame) -> DataFrame:
+    """Typed rows of all usable responses and, with null items, the others to set aside.
 
-    Returns ``keyPhrases``, ``sentiment`` and ``intent`` tables (same flat columns) and
-    ``quarantine`` (non-200, unparsable or unknown-service responses with their status).
+    ``shape`` is ``keyPhrases``, ``sentiment``, ``intent`` or ``quarantine`` (non-200, unparsable
+    or of an unknown service, with status and body). Each body is parsed once.
     """
-    null = F.lit(None)
-    out = {}
-    for service in ("keyPhrases", "sentiment"):
-        p = parsed(responses, service)
-        docs = p.select("response_id", "service", F.posexplode("b.documents").alias("i", "d"))
-        errs = p.select("response_id", "service", F.posexplode("b.errors").alias("i", "e"))
-        n_phr = F.size("d.keyPhrases") if service == "keyPhrases" else null
-        score = F.col("d.score") if service == "sentiment" else null
-        out[service] = _flat(docs, "document", F.col("i"), F.col("d.id"), n_phr, score, null, null).unionByName(
-            _flat(errs, "error", F.col("i"), F.col("e.id"), null, null, null, F.col("e.message")))
-    p = parsed(responses, "intent")
-    out["intent"] = _flat(p, "intent", F.lit(0), null, null, F.col("b.topScoringIntent.score"),
-                          F.col("b.topScoringIntent.intent"), null)
-    known = F.col("service").isin(*BODY_SCHEMAS)
-    out["quarantine"] = (usable(responses).where(~F.col("ok") | ~known)
-                         .select("response_id", "service", "status", "received_at", "body"))
-    return out
+    r = usable(responses)
+    shape = F.when(F.col("ok") & F.col("service").isin(*BODY_SCHEMAS), F.col("service")).otherwise("quarantine")
+    r = r.withColumn("shape", shape)
+    for service, schema in BODY_SCHEMAS.items():
+        r = r.withColumn(f"{service}_body", F.when(F.col("shape") == service, F.from_json("body", schema)))
+    errors = {"doc_id": "id", "message": "message"}
+    top = F.col("intent_body.topScoringIntent")
+    items = (F.when(F.col("shape") == "keyPhrases", F.concat(
+        _items("document", F.col("keyPhrases_body.documents"), doc_id="id", n_phrases="keyPhrases"),
+        _items("error", F.col("keyPhrases_body.errors"), **errors)))
+        .when(F.col("shape") == "sentiment", F.concat(
+            _items("document", F.col("sentiment_body.documents"), doc_id="id", score="score"),
+            _items("error", F.col("sentiment_body.errors"), **errors)))
+        .when(F.col("shape") == "intent", _items("intent", F.array(top), score="score", intent="intent"))
+        .otherwise(F.array(F.lit(None)).cast(ITEM)))
+    aside = [F.when(F.col("shape") == "quarantine", F.col(c)).alias(c) for c in ("status", "received_at", "body")]
+    return (r.select("response_id", "service", "shape", *aside, F.explode(items).alias("i"))
+            .select("response_id", "service", "i.*", "status", "received_at", "body", "shape"))
 
 
 def unpack_responses(df: DataFrame, json_col: str, shape: str) -> DataFrame:
@@ -94,8 +109,7 @@ def unpack_responses(df: DataFrame, json_col: str, shape: str) -> DataFrame:
     phrase), ``sentiment`` gives (item, doc_id, score), ``intent`` gives (intent, score).
     Bodies that do not parse as a JSON object give no rows; other columns are kept."""
     keep = [c for c in df.columns if c != json_col]
-    is_object = F.coalesce(F.try_parse_json(json_col).isNotNull() & F.ltrim(json_col).startswith("{"), F.lit(False))
-    parsed = df.where(is_object).withColumn("b", F.from_json(json_col, BODY_SCHEMAS[shape]))
+    parsed = df.where(is_json_object(F.col(json_col))).withColumn("b", F.from_json(json_col, BODY_SCHEMAS[shape]))
     if shape == "intent":
         return parsed.select(*keep, F.col("b.topScoringIntent.intent").alias("intent"),
                              F.col("b.topScoringIntent.score").alias("score"))

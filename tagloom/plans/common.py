@@ -10,27 +10,22 @@ from tagloom.session import job_dir, ship_package
 from tagloom.sources.tables import read_table
 
 
-# Tables whose rows carry per-row work (parsing, Python stages) and that grow with the data.
-GROWING = {"search_results", "listing_pages", "photos", "image_scores", "text_docs", "service_responses",
-           "utterances", "audio_clips"}
+# Tables whose rows are parsed in Python one by one: their rows are dealt evenly over the shuffle
+# partitions first, since how many tasks read them depends on how their files were written.
+PARSED_IN_PYTHON = {"listing_pages", "photos", "audio_clips"}
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """At least one partition per core for a table that arrives in fewer splits (a file stored
-    as one row group is one split). Hash-partitioned by its key, which later groupings by that
-    key reuse; a table already split wider than the cluster is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hashed by ``key`` over as many partitions as the session's shuffles have."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
-def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Input tables by name; also makes this package importable by the executors' Python."""
+def tables(spark: SparkSession, root: str, *names: str, hit_fields: list[str] | None = None) -> list[DataFrame]:
+    """Input tables by name; also makes this package importable by the executors' Python.
+    ``hit_fields`` limits what is read of the hits in search responses."""
     ship_package(spark)
-    out = []
-    for n in names:
-        df = read_table(spark, root, n)
-        out.append(spread(df, df.columns[0]) if n in GROWING else df)
-    return out
+    read = [read_table(spark, root, n, hit_fields) for n in names]
+    return [dealt(df, df.columns[0]) if n in PARSED_IN_PYTHON else df for n, df in zip(names, read, strict=True)]
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:

@@ -22,7 +22,7 @@ ASSET_DOMAIN = "assets.example.com"
 
 
 def _capped(spark: SparkSession, root: str, n: int = CAP, pages: int = PAGES) -> DataFrame:
-    responses, rules = tables(spark, root, "search_results", "request_labels")
+    responses, rules = tables(spark, root, "search_results", "request_labels", hit_fields=S.LABEL_FIELDS)
     return S.capped_hits(responses, rules, n=n, pages=pages)
 
 
@@ -39,8 +39,8 @@ def paged_search(spark: SparkSession, root: str) -> DataFrame:
     return S.paged_search(requests, S.search_catalog(responses), PAGE_SIZE, max_rank=PAGES * PAGE_SIZE)
 
 
-def _all_hits(spark: SparkSession, root: str) -> DataFrame:
-    (responses,) = tables(spark, root, "search_results")
+def _all_hits(spark: SparkSession, root: str, fields: list[str] = S.LABEL_FIELDS) -> DataFrame:
+    (responses,) = tables(spark, root, "search_results", hit_fields=fields)
     return S.explode_hits(S.unique_responses(responses), keep=["response_id", "query", "offset", "status"])
 
 
@@ -61,7 +61,7 @@ def with_label(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Hits with no null field; empty strings count as values."""
-    hits = _all_hits(spark, root).select("response_id", *S.HIT_FIELDS)
+    hits = _all_hits(spark, root, S.HIT_FIELDS).select("response_id", *S.HIT_FIELDS)
     return S.drop_incomplete(hits)
 
 
@@ -138,7 +138,7 @@ def search_training_set(spark: SparkSession, root: str, out: str | None = None)
     Writes ``examples`` partitioned by project, ``unresolved_rules`` (quarantine) and
     ``class_counts`` under ``out`` (default: a fresh folder under the checkpoint root).
     """
-    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags")
+    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags", hit_fields=S.LABEL_FIELDS)
     checkpoint_root(spark)
     parts = build_search_training_set(responses, rules, tags, reuse=True)
     out = output_dir(spark, "search_training_set", out)
@@ -158,7 +158,7 @@ def training_urls(examples: DataFrame) -> DataFrame:
 
 def write_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store (url, tag_ids) examples partitioned by project, replacing only written projects."""
-    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags")
+    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags", hit_fields=S.LABEL_FIELDS)
     examples = build_search_training_set(responses, rules, tags)["examples"]
     out = output_dir(spark, "write_training_set", out)
     write_table(training_urls(examples), out, partition_by=["project"])
@@ -167,7 +167,7 @@ def write_training_set(spark: SparkSession, root: str, out: str | None = None) -
 
 def tag_balance(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the training set per project and tag, with the tag's share of the project."""
-    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags")
+    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags", hit_fields=S.LABEL_FIELDS)
     examples = build_search_training_set(responses, rules, tags)["examples"]
     counts = examples.groupBy("project", "tag_name").agg(F.count("*").alias("n"))
     total = F.sum("n").over(Window.partitionBy("project"))
@@ -175,7 +175,7 @@ def tag_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_photo_url_classes(spark: SparkSession, root: str) -> DataFrame:
-    responses, rules = tables(spark, root, "search_results", "request_labels")
+    responses, rules = tables(spark, root, "search_results", "request_labels", hit_fields=S.LABEL_FIELDS)
     hits = S.photo_hits(S.explode_hits(S.latest_ok_pages(responses), keep=["query", "offset"]))
     hits = hits.where(F.col("content_url").isNotNull()).select("query", "content_url")
     return S.label_hits(hits, rules).select("project", "tag_name", "content_url")
@@ -199,7 +199,7 @@ def class_overlap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def search_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per query: responses, successes, depth and usable photo hits of its latest pages."""
-    responses, rules = tables(spark, root, "search_results", "request_labels")
+    responses, rules = tables(spark, root, "search_results", "request_labels", hit_fields=S.LABEL_FIELDS)
     uniq = S.unique_responses(responses.drop("images"))
     per_query = uniq.groupBy("query").agg(
         F.count("*").alias("n_responses"),
@@ -231,7 +231,7 @@ def approx_distinct_urls(spark: SparkSession, root: str, lg_nom_entries: int = 1
     ``2**lg_nom_entries`` distinct URLs; above that its relative error is about
     ``1/sqrt(2**lg_nom_entries)`` (0.8% at the default).
     """
-    responses, rules = tables(spark, root, "search_results", "request_labels")
+    responses, rules = tables(spark, root, "search_results", "request_labels", hit_fields=S.LABEL_FIELDS)
     ok = responses.where(F.col("status") == 200).select("query", "images", F.lit(0).alias("offset"))
     hits = S.photo_hits(S.explode_hits(ok, keep=["query", "offset"])).where(F.col("content_url").isNotNull())
     labelled = S.label_hits(hits.select("query", "content_url"), rules)
@@ -277,7 +277,7 @@ def stage_chain(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
     from tagloom.operators.stages import training_set_chain
     from tagloom.sources.tables import table_path
-    (responses,) = tables(spark, root, "search_results")
+    (responses,) = tables(spark, root, "search_results", hit_fields=S.LABEL_FIELDS)
     chain = training_set_chain(table_path(root, "request_labels"), table_path(root, "vision_tags"))
     out = output_dir(spark, "stage_chain", out)
     chain.write().overwrite().save(sub(out, "chain"))
@@ -295,13 +295,13 @@ def training_sets_by_day(pages_rows: DataFrame, rules: DataFrame, tags: DataFram
     """The training set as of the end of each day in ``days``, keyed by ``as_of``.
 
     ``pages_rows`` are status-200 responses (below the page limit) with their ingest ``day``;
-    a row counts for every listed day on or after its own. The replication is bounded by the
-    number of days in one run, and every later step is keyed by ``as_of`` first.
+    a row counts for every listed day on or after its own. Only the latest page per (query, offset)
+    and day is repeated for later days, and every later step is keyed by ``as_of`` first.
     """
     first, last = days[0], days[-1]
     targets = F.sequence(F.greatest(F.col("day"), F.lit(first)), F.lit(last))
-    spread = pages_rows.withColumn("as_of", F.explode(targets)).drop("day")
-    state = S.latest_ok_pages(spread, by=("as_of",))
+    per_day = S.latest_ok_pages(pages_rows, by=("day",)).withColumn("status", F.lit(200))
+    state = S.latest_ok_pages(per_day.withColumn("as_of", F.explode(targets)).drop("day"), by=("as_of",))
     hits = S.photo_hits(S.explode_hits(state, keep=["as_of", "query", "offset", "response_id"]))
     labelled = S.label_hits(hits.select("as_of", "query", "offset", "response_id", "position", "rank",
                                         "content_url"), rules)
@@ -322,15 +322,12 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
     restart resumes after the last recorded day, so no day is applied twice. ``stop_after``
     ends after that many runs (a planned stop); the returned table is the last committed one.
     """
-    import datetime as dt
-    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags")
+    responses, rules, tags = tables(spark, root, "search_results", "request_labels", "vision_tags", hit_fields=S.LABEL_FIELDS)
     out = output_dir(spark, "incremental_training_set", out)
     progress, state_root, table_root = sub(out, "progress"), sub(out, "state"), sub(out, "table")
     limit = PAGES * PAGE_SIZE
-    # Only the hit fields the training set reads are carried (and replicated across days).
-    slim = F.transform("images", lambda h: F.struct(*[h[f].alias(f) for f in S.LABEL_FIELDS]))
     ok = (responses.where((F.col("status") == 200) & (F.col("offset") < limit))
-          .select("query", "offset", "response_id", "requested_at", "ingested_at", slim.alias("images"), "status"))
+          .select("query", "offset", "response_id", "requested_at", "ingested_at", "images", "status"))
     all_days = [r["day"] for r in ok.select(F.to_date("ingested_at").alias("day")).distinct().orderBy("day").collect()]
     done = _committed_days(spark, progress)
     last = max(done) if done else None
@@ -338,10 +335,7 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
     runs = 0
     while todo and (stop_after is None or runs < stop_after):
         chunk, todo = todo[:days_per_run], todo[days_per_run:]
-        start = dt.datetime.combine(chunk[0], dt.time())
-        end = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time())
-        rows = (ok.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
-                .withColumn("day", F.to_date("ingested_at")))
+        rows = ok.withColumn("day", F.to_date("ingested_at")).where(F.col("day").between(chunk[0], chunk[-1]))
         if last is not None:
             prev = spark.read.parquet(sub(state_root, f"day={last}"))
             rows = rows.unionByName(prev.select("query", "offset", "response_id", "requested_at", "ingested_at",
@@ -363,7 +357,7 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
 def late_responses(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
     """Per ingest day (UTC): responses landed (copies once), how many landed more than a day
     after their request, and the longest delay in hours."""
-    (responses,) = tables(spark, root, "search_results")
+    (responses,) = tables(spark, root, "search_results", hit_fields=S.LABEL_FIELDS)
     uniq = S.unique_responses(responses.select("response_id", "requested_at", "ingested_at"))
     delay = (F.unix_micros(F.col("ingested_at").cast("timestamp"))
              - F.unix_micros(F.col("requested_at").cast("timestamp"))) / 3.6e9

@@ -9,6 +9,7 @@ from tagloom.functions.text import clean_language
 from tagloom.operators import responses as R
 from tagloom.operators import text as TX
 from tagloom.plans.common import output_dir, sub, tables, write_table
+from tagloom.sources.keyed import read_keyed, upsert_keyed
 
 K = 5
 N_BATCHES = 64
@@ -21,34 +22,18 @@ def key_phrases(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     return TX.key_phrases(versions, lexicon, ["doc_id", "submitted_at"], k)
 
 
-def upsert_by_key(new: DataFrame, table_path: str, key: list[str], spark: SparkSession) -> None:
-    """Replace the rows of every key present in ``new`` and keep the others (a merge by key).
-
-    The merge is a left-anti join of the stored rows against the new keys plus the new rows,
-    staged in a sibling folder and then written over the table.
-    """
-    from tagloom.session import path_exists
-    if path_exists(spark, table_path):
-        old = spark.read.parquet(table_path)
-        merged = old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
-        staging = table_path + ".next"
-        write_table(merged, staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
-    else:
-        write_table(new, table_path)
-
-
 def document_key_phrases(spark: SparkSession, root: str, out: str | None = None, k: int = K) -> DataFrame:
     """Key phrases of the current version of every document, stored keyed by doc_id.
 
-    Phrases of a document are replaced as a whole when a newer version arrives.
+    A document's phrases are replaced as a whole when a newer version arrives, also by none.
     """
     docs, lexicon = tables(spark, root, "text_docs", "lexicon")
     current = TX.current_documents(docs)
-    phrases = TX.key_phrases(current, lexicon, ["doc_id"], k)
-    out = output_dir(spark, "document_key_phrases", out)
-    upsert_by_key(phrases, sub(out, "phrases"), ["doc_id"], spark)
-    return spark.read.parquet(sub(out, "phrases")).select("doc_id", "rank", "phrase", "score")
+    phrases = TX.key_phrases(current, lexicon, ["doc_id"], k).groupBy("doc_id").agg(
+        F.collect_list(F.struct("rank", "phrase", "score")).alias("phrases"))
+    path = sub(output_dir(spark, "document_key_phrases", out), "phrases")
+    upsert_keyed(current.select("doc_id", "submitted_at").join(phrases, "doc_id", "left"), path, "doc_id", "submitted_at")
+    return read_keyed(spark, path).select("doc_id", F.inline("phrases"))
 
 
 def key_phrase_frequency(spark: SparkSession, root: str, k: int = K, top: int = 20) -> DataFrame:
@@ -77,8 +62,8 @@ def document_sentiment(spark: SparkSession, root: str, out: str | None = None) -
     scored = TX.lexicon_sentiment(TX.current_documents(docs), lexicon)
     rows = scored.select("doc_id", F.col("lang").alias("language"), "submitted_at", "score", "sentiment")
     out = output_dir(spark, "document_sentiment", out)
-    upsert_by_key(rows, sub(out, "sentiment"), ["doc_id"], spark)
-    return spark.read.parquet(sub(out, "sentiment")).select("doc_id", "language", "score", "sentiment")
+    upsert_keyed(rows, sub(out, "sentiment"), "doc_id", "submitted_at")
+    return read_keyed(spark, sub(out, "sentiment")).select("doc_id", "language", "score", "sentiment")
 
 
 def sentiment_by_language(spark: SparkSession, root: str) -> DataFrame:
@@ -124,12 +109,9 @@ def sentiment_label(spark: SparkSession, root: str) -> DataFrame:
 def service_response_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse stored service bodies into one typed table per shape; quarantine the rest."""
     (responses,) = tables(spark, root, "service_responses")
-    parts = R.ingest(responses)
-    out = output_dir(spark, "service_response_ingest", out)
-    for name, df in parts.items():
-        write_table(df, sub(out, name))
-    shapes = [spark.read.parquet(sub(out, s)).select(*R.FLAT) for s in ("keyPhrases", "sentiment", "intent")]
-    return shapes[0].unionByName(shapes[1]).unionByName(shapes[2])
+    out = sub(output_dir(spark, "service_response_ingest", out), "landed")
+    write_table(R.ingest(responses), out, partition_by=["shape"])
+    return spark.read.parquet(out).where(F.col("shape") != "quarantine").select(*R.FLAT)
 
 
 def sentiment_response_agreement(spark: SparkSession, root: str) -> DataFrame:

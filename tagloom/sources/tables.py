@@ -78,6 +78,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("recorded_at", TS), ("content", T.BinaryType())),
     "lexicon": _schema(
         ("term", T.StringType()), ("kind", T.StringType()), ("language", T.StringType())),
+    "reviews": _schema(
+        ("review_id", T.LongType()), ("language", T.StringType()), ("text", T.StringType()),
+        ("stars", T.IntegerType()), ("posted_at", TS)),
 }
 
 
@@ -85,9 +88,20 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def narrowed(schema: T.StructType, hit_fields: list[str]) -> T.StructType:
+    """``schema`` with only ``hit_fields`` declared for the hits in ``images``."""
+    hits = T.ArrayType(T.StructType([f for f in HIT_STRUCT if f.name in hit_fields]))
+    return T.StructType([T.StructField(f.name, hits) if f.name == "images" else f for f in schema])
+
+
+def read_table(spark: SparkSession, root: str, name: str, hit_fields: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``root`` with its declared schema. Of the hits in search responses
+    only ``hit_fields`` are read, where given: Spark does not prune fields inside a list that is
+    transformed or aggregated whole."""
+    schema = SCHEMAS[name]
+    if hit_fields is not None and name == "search_results":
+        schema = narrowed(schema, hit_fields)
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -56,8 +56,13 @@ def fetch_one(get: Transport, url: str, timeout: float, retries: int, backoff: f
 
 def fetch_urls(df: DataFrame, url_col: str = "url", make_transport: Callable[[], Transport] = urllib_transport,
                timeout: float = 10.0, retries: int = 2, backoff: float = 0.5, headers: dict | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """GET every distinct non-null URL of ``url_col`` once: url, status, content, error, attempts."""
+               partitions: int | None = None, group_bytes: int = 16 << 20) -> DataFrame:
+    """GET every distinct non-null URL of ``url_col`` once: url, status, content, error, attempts.
+
+    URLs are dealt over ``partitions`` tasks (by default as many as the session's shuffles have):
+    they are short, so merging partitions by size would leave all downloads to one task. Answers
+    are passed on whenever ``group_bytes`` of them have come together.
+    """
     headers = dict(headers or {})
     schema = pa.schema([("url", pa.string()), ("status", pa.int32()), ("content", pa.binary()),
                         ("error", pa.string()), ("attempts", pa.int32())])
@@ -65,13 +70,17 @@ def fetch_urls(df: DataFrame, url_col: str = "url", make_transport: Callable[[],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = make_transport()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for url in batch.column(0).to_pylist():
                 status, body, error, attempts = fetch_one(get, url, timeout, retries, backoff, headers)
                 rows.append({"url": url, "status": status, "content": body, "error": error, "attempts": attempts})
+                held += len(body or b"")
+                if held >= group_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     urls = df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        urls = urls.repartition(partitions, "url")
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = urls.repartition(partitions, "url")
     return urls.mapInArrow(run, FETCH_SCHEMA)
