@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import (format_percent, label_lines, round_probability, top_index, top_value,
@@ -92,3 +92,55 @@ def top_probability_quantiles(scores: DataFrame, accuracy: int = 10000) -> DataF
     return (tops.groupBy("model_version").agg(F.count("*").alias("n"), q.alias("q"))
             .select("model_version", "n", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"),
                     F.col("q")[2].alias("q99")))
+
+
+def fits_labels(probs: Column, labels: Column) -> Column:
+    """Whether a model output holds one usable probability per line of its label file."""
+    return F.coalesce(valid_probs(probs) & (F.size(probs) == F.size(labels)), F.lit(False))
+
+
+def promoted_versions(scores: DataFrame, models: DataFrame, chosen: dict[str, str] | None = None) -> DataFrame:
+    """The model registry with each version's agreement with people's labels, and as each project's
+    default the version that agrees best (then the latest trained). ``chosen`` names a project's
+    default instead. The result depends on no earlier default."""
+    rated = (scores.where(F.col("label").isNotNull()).join(label_lists(models), "model_version")
+             .where(fits_labels(F.col("probs"), F.col("labels"))))
+    correct = F.element_at("labels", top_index(F.col("probs")) + 1) == F.col("label")
+    counts = rated.groupBy("model_version").agg(F.count("*").alias("n_rated"), F.count_if(correct).alias("n_correct"))
+    table = (models.join(counts, "model_version", "left").fillna(0, ["n_rated", "n_correct"])
+             .withColumn("agreement", F.try_divide("n_correct", "n_rated")))
+    wanted = F.lit(False)
+    for project, version in (chosen or {}).items():
+        wanted = wanted | ((F.col("project") == project) & (F.col("model_version") == version))
+    best = Window.partitionBy("project").orderBy(wanted.desc(), F.col("agreement").desc_nulls_last(),
+                                                 F.col("trained_at").desc(), F.col("model_version").desc())
+    return table.withColumn("is_default", F.row_number().over(best) == 1)
+
+
+def labelling_queue(scores: DataFrame, models: DataFrame) -> DataFrame:
+    """Each project's photos without a confirmed label, ranked by how little separates the two
+    most probable labels of its default model.
+
+    Ranks of a project of any size are counted in ranges of the margin: rows are ordered within
+    ranges by many tasks, and the ranges' sizes are added up.
+    """
+    default = default_versions(models).select("project", "model_version").join(label_lists(models), "model_version")
+    latest = (scores.join(default, "model_version").where(fits_labels(F.col("probs"), F.col("labels")))
+              .groupBy("project", "photo_id")
+              .agg(F.max_by(F.struct("probs", "labels"), F.struct("scored_at", "score_id")).alias("s")))
+    labelled = (scores.where(F.col("label").isNotNull()).join(models.select("model_version", "project"), "model_version")
+                .select("project", "photo_id").distinct())
+    ordered = F.array_sort(F.transform("s.probs", lambda p, i: F.struct((-p.cast("double")).alias("p"), i.alias("i"))))
+    first, second = F.col("o")[0], F.col("o")[1]
+    open_photos = (latest.where(F.size("s.labels") >= 2).join(labelled, ["project", "photo_id"], "left_anti")
+                   .withColumn("o", ordered)
+                   .select("project", "photo_id", F.col("s.labels")[first["i"]].alias("first_label"),
+                           F.col("s.labels")[second["i"]].alias("second_label"), (second["p"] - first["p"]).alias("margin"))
+                   .withColumn("range", F.floor(F.col("margin") * 1000)))
+    before = Window.partitionBy("project").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (open_photos.groupBy("project", "range").agg(F.count("*").alias("n"))
+             .select("project", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead")))
+    within = Window.partitionBy("project", "range").orderBy("margin", "photo_id")
+    return (open_photos.withColumn("place", F.row_number().over(within)).join(sizes, ["project", "range"])
+            .select("project", "photo_id", (F.col("ahead") + F.col("place")).alias("rank"), "first_label", "second_label",
+                    "margin"))

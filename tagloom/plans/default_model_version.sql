@@ -1,6 +1,6 @@
 -- Per project: the default (else latest) version and its label count.
 WITH labels AS (
-    SELECT model_version, list_transform(CASE WHEN regexp_replace(label_file, '\n$', '') = '' THEN []::VARCHAR[]
+    SELECT model_version, list_transform(CASE WHEN label_file = '' THEN []::VARCHAR[]
            ELSE string_split(regexp_replace(label_file, '\n$', ''), chr(10)) END,
            lambda s: regexp_replace(s, '^\s+|\s+$', '', 'g')) AS labels
     FROM model_labels)

@@ -9,7 +9,7 @@ from tagloom.functions.columns import format_percent as percent_text
 from tagloom.functions.columns import round_probability as round_prob
 from tagloom.functions.columns import top_value
 from tagloom.operators import scores as SC
-from tagloom.plans.common import tables
+from tagloom.plans.common import output_dir, sub, tables, write_table
 
 
 def read_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +72,20 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of top prediction confidence per model version."""
     (scores,) = tables(spark, root, "image_scores")
     return SC.top_probability_quantiles(scores.select("model_version", "probs"))
+
+
+def model_promotion(spark: SparkSession, root: str, out: str | None = None,
+                    chosen: dict[str, str] | None = None) -> DataFrame:
+    """Make the version that agrees best with people's labels each project's default, or the one
+    that ``chosen`` names for it, and write the registry with the new flags."""
+    scores, models = tables(spark, root, "image_scores", "model_labels")
+    promoted = SC.promoted_versions(scores.select("model_version", "probs", "label"), models, chosen)
+    path = sub(output_dir(spark, "model_promotion", out), "model_labels")
+    write_table(promoted.select(*models.columns, "n_rated", "n_correct", "agreement"), path)
+    return spark.read.parquet(path).select("project", "model_version", "n_rated", "n_correct", "agreement", "is_default")
+
+
+def labelling_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's unlabelled photos, those first of which its default model is least sure."""
+    scores, models = tables(spark, root, "image_scores", "model_labels")
+    return SC.labelling_queue(scores.drop("embedding"), models)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import clean_language
 from tagloom.operators import responses as R
+from tagloom.operators import reviews as RV
 from tagloom.operators import text as TX
 from tagloom.plans.common import output_dir, sub, tables, write_table
 from tagloom.sources.keyed import read_keyed, upsert_keyed
@@ -122,3 +124,13 @@ def sentiment_response_agreement(spark: SparkSession, root: str) -> DataFrame:
     local = TX.lexicon_sentiment(current, lexicon).select("doc_id", F.col("sentiment").alias("local_label"))
     return (service.join(local, "doc_id", "inner")
             .groupBy(F.col("sentiment").alias("service_label"), "local_label").agg(F.count("*").alias("n")))
+
+
+def review_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Learn sentiment from star-rated reviews, save the model, and score every review with text.
+    Rated reviews whose id is divisible by five are held out of the training."""
+    (reviews,) = tables(spark, root, "reviews")
+    path = sub(output_dir(spark, "review_sentiment", out), "model")
+    RV.train_sentiment(RV.rated(reviews).where(F.col("review_id") % 5 != 0)).write().overwrite().save(path)
+    scored = RV.score_sentiment(PipelineModel.load(path), reviews.select("review_id", "language", "text"))
+    return scored.select("review_id", "score", "sentiment")

@@ -74,6 +74,9 @@ JOBS = {
     "duplicate_photos": image_jobs.duplicate_photos,
     "centroid_tagger": model_jobs.centroid_tagger,
     "similar_items": model_jobs.similar_items,
+    "labelled_photo_matches": model_jobs.labelled_photo_matches,
+    "model_promotion": score_jobs.model_promotion,
+    "labelling_queue": score_jobs.labelling_queue,
     "streaming_search_ingest": streaming_jobs.streaming_search_ingest,
     "hourly_class_hits": streaming_jobs.hourly_class_hits,
     "streaming_document_sentiment": streaming_jobs.streaming_document_sentiment,
