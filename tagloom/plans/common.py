@@ -12,7 +12,7 @@ from tagloom.sources.tables import read_table
 
 # Tables whose rows are parsed in Python one by one: their rows are dealt evenly over the shuffle
 # partitions first, since how many tasks read them depends on how their files were written.
-PARSED_IN_PYTHON = {"listing_pages", "photos", "audio_clips"}
+PARSED_IN_PYTHON = {"listing_pages", "photos", "audio_clips", "image_files"}
 
 
 def dealt(df: DataFrame, key: str) -> DataFrame:

@@ -78,6 +78,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("recorded_at", TS), ("content", T.BinaryType())),
     "lexicon": _schema(
         ("term", T.StringType()), ("kind", T.StringType()), ("language", T.StringType())),
+    "image_files": _schema(
+        ("file_id", T.LongType()), ("url", T.StringType()), ("fetched_at", TS), ("status", T.IntegerType()),
+        ("content_type", T.StringType()), ("content", T.BinaryType())),
+    "exported_models": _schema(
+        ("model_version", T.StringType()), ("output", T.IntegerType()), ("quarter", T.IntegerType()),
+        ("channel", T.IntegerType()), ("weight", T.DoubleType())),
     "reviews": _schema(
         ("review_id", T.LongType()), ("language", T.StringType()), ("text", T.StringType()),
         ("stars", T.IntegerType()), ("posted_at", TS)),
