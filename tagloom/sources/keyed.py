@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagloom.session import path_exists
 
-BUCKETS = 64
+BUCKETS = 32
 
 
 def _parts(spark: SparkSession, path: str) -> DataFrame | None:
@@ -53,7 +53,8 @@ def upsert_keyed(new: DataFrame, path: str, key: str, order: str) -> None:
                                         .withColumn("stored", F.lit(1)))
     latest = F.max_by(F.struct(*columns), F.struct(order, "stored"))
     merged = arriving.groupBy("bucket", F.col(key).alias("key")).agg(latest.alias("row"))
-    merged.select("row.*", "bucket", F.lit(version).alias("version")).write.mode("append").partitionBy(
+    # One file per small bucket; large buckets are split at run time.
+    merged.select("row.*", "bucket", F.lit(version).alias("version")).hint("rebalance", "bucket").write.mode("append").partitionBy(
         "version", "bucket").parquet(os.path.join(path, "rows"))
     written = (spark.read.parquet(os.path.join(path, "rows")).where(F.col("version") == version)
                .select("bucket").distinct().agg(F.collect_set("bucket").alias("buckets")))
