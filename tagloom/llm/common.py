@@ -30,8 +30,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns, one row per link. Each round points every node's larger
     neighbours, then its smaller ones, at the smallest node seen next to it, until all groups
-    are stars. Rounds grow with the logarithm of a group's diameter, rows never exceed the links,
-    and a node with very many links meets only in joins (which split) and combined minima.
+    are stars. Rounds grow with the logarithm of a group's diameter and rows never exceed the links.
+    The minima are combined before their shuffle and rebalanced after it, so that the join with
+    them has shuffles of its own and can split a node with very many links.
     """
     a, b = links.columns
     pairs = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
@@ -39,10 +40,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.min("low").alias("least"))
+        least = both.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
         larger = (both.join(least, "high").filter("low > high")
                   .select(F.col("low").alias("high"), F.least("high", "least").alias("low")).distinct())
-        least = larger.groupBy("high").agg(F.min("low").alias("least"))
+        least = larger.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
         smaller = (larger.join(least, "high").filter("low > least")
                    .select(F.col("low").alias("high"), F.col("least").alias("low")))
         pairs = stored(smaller.unionByName(least.select("high", F.col("least").alias("low"))).distinct(), "links")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tagloom.session import ship_package
@@ -233,8 +233,8 @@ def extract_text(pages: DataFrame, page: str = "html") -> DataFrame:
     leave their partition. An input column named ``text`` is replaced; repeated rows are kept."""
     ship_package(pages.sparkSession)
 
-    @F.pandas_udf("string")
-    def texts(values: pd.Series) -> pd.Series:
-        return pd.Series([visible_text(v) for v in values], dtype="object")
+    @F.arrow_udf("string")
+    def texts(values: pa.Array) -> pa.Array:
+        return pa.array([visible_text(v.as_py()) for v in values], pa.string())
 
     return pages.select(*[c for c in pages.columns if c not in (page, "text")], texts(page).alias("text"))

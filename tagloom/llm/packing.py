@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,19 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
         parsed = json.loads(definition)
         special = {t["content"] for t in parsed["added_tokens"]}
         ranks = byte_ranks({t: i for t, i in parsed["model"]["vocab"].items() if t not in special})
         self.fast = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True
+        self.definition = definition
+
+    @cached_property
+    def whole(self):
+        """The file's own tokenizer, loaded for the few texts that need it."""
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def __call__(self, text: str) -> np.ndarray:
         parts, start = [], 0

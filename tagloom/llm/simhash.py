@@ -5,7 +5,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagloom.llm.common import connected_groups, stored
@@ -40,9 +40,9 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprint_column(text: str, shingle_words: int) -> Column:
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return fingerprints(F.col(text))
 

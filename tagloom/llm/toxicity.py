@@ -7,7 +7,7 @@ import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagloom.session import ship_package
@@ -15,7 +15,7 @@ from tagloom.session import ship_package
 WORD = re.compile(r"[^\W_]+")
 FEATURES = 1 << 20
 PREFIXES = (4, 5, 6)
-MEMORY = 200_000
+MEMORY = 100_000
 
 
 def word_features(word: str) -> list[int]:
@@ -52,9 +52,9 @@ class ToxicityModel:
     def column(self, text: str) -> Column:
         model = ToxicityModel(self.weights, self.bias)
 
-        @F.pandas_udf("double")
-        def scores(texts: pd.Series) -> pd.Series:
-            return pd.Series([model.score(t) for t in texts], dtype="float64")
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
         return scores(F.col(text))
 
@@ -122,9 +122,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     sample = drawn(labels.filter("toxic = 1").select("id"), max_toxic, True).unionByName(
         drawn(everything, max_unlabelled, False))
 
-    @F.pandas_udf("binary")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([document_features(t).tobytes() for t in texts], dtype="object")
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([document_features(t.as_py()).tobytes() for t in texts], pa.binary())
 
     rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
             .select("toxic", features("text").alias("features")).collect())
