@@ -1,18 +1,22 @@
 """Image taggers trained on stored embeddings, per model version.
 
-``centroid``: the mean training embedding per label (MLlib ``Summarizer``, combined map-side);
-a row is tagged with the label of greatest cosine similarity, ties to the smaller label, and
-gets softmax probabilities over the similarities. The fitted model is a small table
-(model_version, label, centroid), joined to the rows of its version.
+Fitted taggers of both methods are rows of one small table (model_version, method, label, weights,
+intercept), which is joined to the rows of its version, so all versions are scored in one pass:
 
-``logistic``: multinomial logistic regression (MLlib) fitted separately for each version.
+``centroid``: the weights are the mean training embedding per label (MLlib ``Summarizer``, combined
+map-side); a label's score is its cosine similarity, and softmax over these gives probabilities.
+
+``logistic``: multinomial logistic regression (MLlib), fitted for each version; a label's score is
+its margin.
 """
 
 from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import valid_embedding
+from tagloom.session import checkpoint_root, path_exists
 
 DIM = 64
 SOFTMAX_SCALE = 20.0
@@ -38,10 +43,11 @@ def held_out() -> Column:
 
 
 def fit_centroids(train: DataFrame) -> DataFrame:
-    """model_version, label, centroid (mean embedding) per training label."""
+    """A tagger per version whose weights are the mean embedding of every training label."""
     mean = Summarizer.mean(array_to_vector(F.col("emb")))
     return (train.groupBy("model_version", "label").agg(mean.alias("c"))
-            .select("model_version", "label", vector_to_array("c").alias("centroid")))
+            .select("model_version", F.lit("centroid").alias("method"), "label", vector_to_array("c").alias("weights"),
+                    F.lit(0.0).alias("intercept")))
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -53,29 +59,34 @@ def cosine(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(_dot(a, b), F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b))), F.lit(0.0))
 
 
-def score_centroids(rows: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Adds ``sims`` (array of (label, similarity), labels ascending), ``predicted`` and
-    ``similarity`` to rows with ``model_version`` and ``emb``; versions without centroids drop.
+def score_taggers(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows with ``model_version`` and ``emb`` scored by every tagger of their version.
 
-    The centroid table holds one small array per version, so the join ships the model, not
-    the rows.
+    Adds ``method``, ``scores`` (array of (label, score), labels ascending), ``predicted`` (the
+    label of greatest score, ties to the smaller label) and ``best`` (that score). Versions without
+    taggers drop. A tagger is one small array, so the join ships the models, not the rows.
     """
-    model = (centroids.groupBy("model_version")
-             .agg(F.array_sort(F.collect_list(F.struct("label", "centroid"))).alias("cents")))
-    j = rows.join(model, "model_version", "inner")
-    sims = F.transform("cents", lambda c: F.struct(c["label"].alias("label"),
-                                                   cosine(F.col("emb"), c["centroid"]).alias("sim")))
-    j = j.withColumn("sims", sims).drop("cents")
-    best = F.array_max(F.transform("sims", lambda s: s["sim"]))
-    j = j.withColumn("similarity", best)
-    pred = F.array_min(F.transform(F.filter("sims", lambda s: s["sim"] == F.col("similarity")), lambda s: s["label"]))
-    return j.withColumn("predicted", pred)
-
-
-def centroid_probabilities(scored: DataFrame, scale: float = SOFTMAX_SCALE) -> DataFrame:
-    """One row per tag with softmax(scale * similarity) probabilities summing to 1 per row."""
-    e = F.transform("sims", lambda s: F.struct(s["label"].alias("tag"),
-                                               F.exp((s["sim"] - F.col("similarity")) * scale).alias("e")))
+    model = (models.groupBy("model_version", "method")
+             .agg(F.array_sort(F.collect_list(F.struct("label", "weights", "intercept"))).alias("labels")))
+
+    def score(m: Column) -> Column:
+        emb = F.col("emb")
+        return F.when(F.col("method") == "centroid", cosine(emb, m["weights"])).otherwise(
+            _dot(emb, m["weights"]) + m["intercept"])
+
+    scores = F.transform("labels", lambda m: F.struct(m["label"].alias("label"), score(m).alias("score")))
+    scored = (rows.join(model, "model_version").withColumn("scores", scores).drop("labels")
+              .withColumn("best", F.array_max("scores.score")))
+    winners = F.filter("scores", lambda s: s["score"] == F.col("best"))
+    return scored.withColumn("predicted", F.array_min(F.transform(winners, lambda s: s["label"])))
+
+
+def tag_probabilities(scored: DataFrame, scale: float = SOFTMAX_SCALE) -> DataFrame:
+    """One row per tag with softmax probabilities summing to 1 per row. Cosine similarities lie
+    close together, so those of centroid taggers are multiplied by ``scale`` first."""
+    factor = F.when(F.col("method") == "centroid", scale).otherwise(1.0)
+    e = F.transform("scores", lambda s: F.struct(s["label"].alias("tag"),
+                                                 F.exp((s["score"] - F.col("best")) * factor).alias("e")))
     total = F.aggregate(F.transform("es", lambda x: x["e"]), F.lit(0.0), lambda a, b: a + b)
     return (scored.withColumn("es", e).withColumn("total", total)
             .select("score_id", F.inline("es"), "total")
@@ -84,90 +95,100 @@ def centroid_probabilities(scored: DataFrame, scale: float = SOFTMAX_SCALE) -> D
 
 # ---------------------------------------------------------------- stored models
 
-def save_centroid_model(centroids: DataFrame, registry: str, run_at: datetime | None = None) -> str:
-    """Store the centroids of every version (labels ascending) and mark them the default.
+RUN = ["model_version", "method", "trained_at"]
 
-    ``registry`` holds ``models/model_version=<v>/trained_at=<t>`` folders and a ``versions``
-    table; the newest trained model of a version is its default.
-    """
-    run_at = run_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    stamp = run_at.strftime("%Y%m%dT%H%M%S%f")
-    (centroids.withColumn("trained_at", F.lit(stamp))
-     .write.mode("append").partitionBy("model_version", "trained_at").parquet(os.path.join(registry, "models")))
+
+def time_stamp(at: datetime | None = None) -> str:
+    return (at or datetime.now(timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
+
+
+def save_taggers(models: DataFrame, registry: str, run_at: datetime | None = None) -> str:
+    """Add fitted taggers to the folder ``registry``; returns the run's ``trained_at`` stamp."""
+    stamp = time_stamp(run_at)
+    models.withColumn("trained_at", F.lit(stamp)).write.mode("append").parquet(os.path.join(registry, "models"))
     return stamp
 
 
-def load_centroid_model(spark: SparkSession, registry: str, trained_at: str | None = None) -> DataFrame:
-    """The default (newest) centroids of every version, or those of one training run."""
-    models = spark.read.parquet(os.path.join(registry, "models"))
-    if trained_at is not None:
-        return models.where(F.col("trained_at") == trained_at).drop("trained_at")
-    newest = models.groupBy("model_version").agg(F.max("trained_at").alias("trained_at"))
-    return models.join(newest, ["model_version", "trained_at"]).drop("trained_at")
+def choose_taggers(choices: DataFrame, registry: str) -> None:
+    """Make the taggers in ``choices`` (model_version, method, trained_at) their versions' defaults."""
+    (choices.select(*RUN).distinct().withColumn("chosen_at", F.lit(time_stamp()))
+     .write.mode("append").parquet(os.path.join(registry, "defaults")))
 
 
-def model_versions(registry_models: DataFrame) -> DataFrame:
-    """model_version, trained_at, is_default (newest per version) of a registry's models."""
-    runs = registry_models.select("model_version", "trained_at").distinct()
-    newest = runs.groupBy("model_version").agg(F.max("trained_at").alias("newest"))
-    return runs.join(newest, "model_version").select(
-        "model_version", "trained_at", (F.col("trained_at") == F.col("newest")).alias("is_default"))
+def load_taggers(spark: SparkSession, registry: str, method: str | None = None, trained_at: str | None = None) -> DataFrame:
+    """One stored tagger per version: the newest of ``method``, or the one trained at
+    ``trained_at``; if neither is named, the version's default (last chosen, else newest)."""
+    models = spark.read.parquet(os.path.join(registry, "models"))
+    if method is not None:
+        models = models.where(F.col("method") == method)
+    if trained_at is not None:
+        models = models.where(F.col("trained_at") == trained_at)
+    runs = models.select(*RUN).distinct().withColumn("chosen_at", F.lit(""))
+    defaults = os.path.join(registry, "defaults")
+    if method is None and trained_at is None and path_exists(spark, defaults):
+        runs = runs.unionByName(spark.read.parquet(defaults))
+    used = runs.groupBy("model_version").agg(
+        F.max_by(F.struct("method", "trained_at"), F.struct("chosen_at", "trained_at", "method")).alias("run"))
+    return models.join(used.select("model_version", "run.*"), RUN, "left_semi").drop("trained_at")
 
 
 # ---------------------------------------------------------------- logistic regression
 
-def fit_logistic(train: DataFrame, version: str, max_iter: int = 50, reg: float = 1e-3):
-    """Multinomial logistic regression for one version; labels indexed in ascending order."""
-    labels = [r["label"] for r in train.where(F.col("model_version") == version)
-              .select("label").distinct().orderBy("label").collect()]
-    index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("label")) - 1
-    data = (train.where(F.col("model_version") == version)
-            .select(array_to_vector("emb").alias("features"), index.cast("double").alias("y")))
-    lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=max_iter,
-                            regParam=reg, elasticNetParam=0.0, standardization=True)
-    return lr.fit(data), labels
-
-
-def score_logistic(model: LogisticRegressionModel, labels: list[str], rows: DataFrame) -> DataFrame:
-    """(score_id, tag, probability) for every row and class."""
-    scored = model.transform(rows.select("score_id", array_to_vector("emb").alias("features")))
-    probs = vector_to_array("probability")
-    tags = F.array(*[F.lit(x) for x in labels])
-    pairs = F.transform(F.sequence(F.lit(1), F.lit(len(labels))),
-                        lambda i: F.struct(F.element_at(tags, i).alias("tag"),
-                                           F.element_at(probs, i).alias("probability")))
-    return scored.select("score_id", F.inline(pairs))
+def fit_logistic(train: DataFrame, max_iter: int = 50, reg: float = 1e-3, parallelism: int = 4) -> DataFrame:
+    """A multinomial logistic tagger per version, ``parallelism`` versions being fitted at a time.
+
+    Each fit is a distributed MLlib job over its version's examples, which are read from a checkpoint.
+    Only the label lists and the fitted weights are on the driver.
+    """
+    checkpoint_root(train.sparkSession)
+    data = train.select("model_version", "label", array_to_vector("emb").alias("features")).checkpoint()
+    labels = {r["model_version"]: r["labels"] for r in data.groupBy("model_version")
+              .agg(F.array_sort(F.collect_set("label")).alias("labels")).collect()}
+
+    def fit(version: str) -> list[tuple]:
+        index = (F.array_position(F.lit(labels[version]), F.col("label")) - 1).cast("double")
+        lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=max_iter, regParam=reg)
+        model = lr.fit(data.where(F.col("model_version") == version).select("features", index.alias("y")))
+        # The intercept of a version's only label is infinite; any finite one gives it probability 1.
+        intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=0.0)
+        return [(version, "logistic", *row) for row in zip(
+            labels[version], model.coefficientMatrix.toArray().tolist(), intercepts.tolist(), strict=True)]
+
+    with ThreadPool(parallelism) as pool:
+        fitted = [row for rows in pool.map(fit, sorted(labels)) for row in rows]
+    return train.sparkSession.createDataFrame(
+        fitted, "model_version string, method string, label string, weights array<double>, intercept double")
 
 
 # ---------------------------------------------------------------- several tags per example
 
 def fit_multi_tag(train: DataFrame, features_col: str = "features", tags_col: str = "tags",
-                  max_iter: int = 50, reg: float = 1e-2) -> dict:
+                  max_iter: int = 50, reg: float = 1e-2, parallelism: int = 4) -> dict[str, LogisticRegressionModel]:
     """One binary logistic regression per tag (yes when the example carries it).
 
     The tag list is read from the data (a project's tags: a short list); each model is an
-    ordinary distributed MLlib fit over all examples.
+    ordinary distributed MLlib fit over all examples, ``parallelism`` of them at a time.
     """
     tags = [r[0] for r in train.select(F.explode(tags_col)).distinct().orderBy(1).collect()]
-    models = {}
     data = train.select(array_to_vector(F.col(features_col).cast("array<double>")).alias("features"), tags_col)
-    for tag in tags:
+
+    def fit(tag: str) -> LogisticRegressionModel:
         labelled = data.select("features", F.array_contains(tags_col, tag).cast("double").alias("y"))
-        lr = LogisticRegression(featuresCol="features", labelCol="y", family="binomial", maxIter=max_iter,
-                                regParam=reg)
-        models[tag] = lr.fit(labelled)
-    return models
-
-
-def predict_multi_tag(models: dict, rows: DataFrame, id_col: str, features_col: str = "features") -> DataFrame:
-    """(id, tag, probability) for every row and tag: each tag's own yes-probability."""
-    feats = rows.select(id_col, array_to_vector(F.col(features_col).cast("array<double>")).alias("features"))
-    parts = []
-    for tag, model in models.items():
-        scored = model.transform(feats)
-        parts.append(scored.select(id_col, F.lit(tag).alias("tag"),
-                                   vector_to_array("probability")[1].alias("probability")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return LogisticRegression(featuresCol="features", labelCol="y", family="binomial", maxIter=max_iter,
+                                  regParam=reg).fit(labelled)
+
+    with ThreadPool(parallelism) as pool:
+        return dict(zip(tags, pool.map(fit, tags), strict=True))
+
+
+def predict_multi_tag(models: dict[str, LogisticRegressionModel], rows: DataFrame, id_col: str,
+                      features_col: str = "features") -> DataFrame:
+    """(id, tag, probability) for every row and tag: each tag's own yes-probability. The rows pass
+    through all models in one go."""
+    scored = rows.select(id_col, array_to_vector(F.col(features_col).cast("array<double>")).alias("features"))
+    chances = []
+    for i, (tag, model) in enumerate(models.items()):
+        only = model.copy().setProbabilityCol(f"chance_{i}").setRawPredictionCol("").setPredictionCol("")
+        scored = only.transform(scored)
+        chances.append(F.struct(F.lit(tag).alias("tag"), vector_to_array(f"chance_{i}")[1].alias("probability")))
+    return scored.select(id_col, F.inline(F.array(*chances)))

@@ -84,14 +84,49 @@ def test_model_roundtrip_scores_identically(spark, sf001):
     assert rows and all(r["before"] is not None and r["before"] == r["after"] for r in rows)
 
 
-def test_centroid_model_registry_keeps_newest_as_default(spark, tmp_path):
+def test_tagger_registry_newest_is_default_until_another_is_chosen(spark, tmp_path):
     from datetime import datetime
-    c1 = spark.createDataFrame([("m", "x", [1.0, 0.0])], "model_version string, label string, centroid array<double>")
-    c2 = spark.createDataFrame([("m", "y", [0.0, 1.0])], "model_version string, label string, centroid array<double>")
+    schema = "model_version string, method string, label string, weights array<double>, intercept double"
     reg = str(tmp_path / "reg")
-    TG.save_centroid_model(c1, reg, datetime(2026, 1, 1))
-    TG.save_centroid_model(c2, reg, datetime(2026, 2, 1))
-    assert [r["label"] for r in TG.load_centroid_model(spark, reg).collect()] == ["y"]
+    first = spark.createDataFrame([("m", "logistic", "x", [1.0, 0.0], 0.5)], schema)
+    second = spark.createDataFrame([("m", "centroid", "y", [0.0, 1.0], 0.0)], schema)
+    old = TG.save_taggers(first, reg, datetime(2026, 1, 1))
+    TG.save_taggers(second, reg, datetime(2026, 2, 1))
+
+    def labels(**which):
+        return [r["label"] for r in TG.load_taggers(spark, reg, **which).collect()]
+
+    assert labels() == ["y"]
+    assert labels(method="logistic") == labels(trained_at=old) == ["x"]
+    TG.choose_taggers(first.withColumn("trained_at", F.lit(old)), reg)
+    assert labels() == ["x"]
+    assert labels(method="centroid") == ["y"]
+
+
+def test_tagger_selection_stores_both_and_defaults_to_the_better(spark, data_dir, tmp_path):
+    rows = M.tagger_selection(spark, os.path.join(data_dir, "sf0.1"), out=str(tmp_path / "sel")).collect()
+    found = {(r["model_version"], r["method"]): r for r in rows}
+    versions = {v for v, _ in found}
+    assert versions and len(rows) == 2 * len(versions)
+    stored = TG.load_taggers(spark, str(tmp_path / "sel" / "registry"))
+    defaults = {(r["model_version"], r["method"]) for r in stored.collect()}
+    for v in versions:
+        centroid, logistic = found[v, "centroid"], found[v, "logistic"]
+        assert centroid["n_test"] == logistic["n_test"] > 0
+        assert logistic["accuracy"] >= 0.8 * centroid["accuracy"]
+        assert logistic["is_default"] == (logistic["accuracy"] > centroid["accuracy"]) != centroid["is_default"]
+    assert defaults == {key for key, r in found.items() if r["is_default"]}
+
+
+def test_multi_tag_models_score_in_one_pass(spark):
+    rng = np.random.default_rng(7)
+    x = rng.standard_normal((300, 3))
+    rows = [(i, v.tolist(), [t for t, on in zip("ab", v > 0) if on]) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, tags array<string>")
+    got = {(r["id"], r["tag"]): r["probability"] for r in TG.predict_multi_tag(TG.fit_multi_tag(df), df, "id").collect()}
+    assert len(got) == 600
+    right = sum((got[i, t] > 0.5) == (t in tags) for i, _, tags in rows for t in "ab")
+    assert right >= 0.95 * 600
 
 
 def copy_tables(src, dst, names):
