@@ -75,8 +75,10 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return pa.schema([(f.split(" ")[0], types[f.split(" ")[1]]) for f in schema.split(", ")])
 
 
-def decode_audio(clips: DataFrame, id_col: str = "clip_id", content_col: str = "content") -> DataFrame:
-    """One row per clip with format fields, frame count, duration, PCM and an error (or null)."""
+def decode_audio(clips: DataFrame, id_col: str = "clip_id", content_col: str = "content",
+                 with_pcm: bool = True) -> DataFrame:
+    """One row per clip with format fields, frame count, duration, PCM and an error (or null).
+    Without ``with_pcm`` the samples stay behind and ``pcm`` is null."""
     out_schema = _arrow_schema(DECODED_SCHEMA)
     empty = {"sample_rate": None, "channels": None, "sample_width": None, "n_frames": None, "duration_ms": None,
              "pcm": None}
@@ -86,7 +88,7 @@ def decode_audio(clips: DataFrame, id_col: str = "clip_id", content_col: str = "
             rows = []
             for cid, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 try:
-                    rows.append({"clip_id": cid, **parse_wav(content)})
+                    rows.append({"clip_id": cid, **parse_wav(content), **({} if with_pcm else {"pcm": None})})
                 except (WavError, struct.error) as e:
                     rows.append({"clip_id": cid, **empty, "error": str(e) or "invalid"})
             yield pa.RecordBatch.from_pylist(rows, schema=out_schema)

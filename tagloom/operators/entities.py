@@ -34,22 +34,20 @@ def extract_entities(df: DataFrame, lexicon: DataFrame, id_col: str, text_col: s
     g = gazetteer(lexicon, kinds)
     docs = df.where(F.col(text_col).isNotNull()).select(id_col, words(normalized(F.col(text_col))).alias("ws"))
     at = docs.select(id_col, "ws", F.posexplode("ws").alias("pos", "first"))
+    found = F.struct(F.col("pos").cast("int").alias("pos"), (-F.col("n")).cast("int").alias("minus_n"), "kind", "term")
     cand = (at.join(g, "first", "inner")
             .where(F.slice("ws", F.col("pos") + 1, F.col("n")) == F.col("twords"))
-            .select(id_col, "pos", "n", "term", "kind"))
-    longest = cand.groupBy(id_col, "pos").agg(F.max("n").alias("n"))
-    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<pos:int,n:int>>").alias("acc"))
+            .groupBy(id_col).agg(F.array_sort(F.collect_set(found)).alias("found")))
+    start = F.struct(F.lit(0).alias("next"), F.lit(-1).alias("pos"), F.lit(0).alias("minus_n"),
+                     F.array().cast("array<struct<pos:int,minus_n:int,kind:string,term:string>>").alias("acc"))
 
     def step(state, x):
-        take = x["pos"] >= state["next"]
-        return F.when(take, F.struct((x["pos"] + x["n"]).alias("next"),
-                                     F.concat(state["acc"], F.array(x)).alias("acc"))).otherwise(state)
-
-    chosen = (longest.groupBy(id_col)
-              .agg(F.array_sort(F.collect_list(F.struct(F.col("pos").cast("int").alias("pos"),
-                                                        F.col("n").cast("int").alias("n")))).alias("c"))
-              .select(id_col, F.aggregate("c", start, step)["acc"].alias("acc"))
-              .select(id_col, F.inline("acc")))
-    hits = cand.join(chosen, [id_col, "pos", "n"], "inner")
-    return (hits.groupBy(id_col, "pos", "kind").agg(F.min("term").alias("value"))
-            .select(id_col, F.col("pos").cast("int").alias("position"), F.col("kind").alias("entity_type"), "value"))
+        # From left to right, the longest term first; the same words under other kinds stay too.
+        take = (x["pos"] >= state["next"]) | ((x["pos"] == state["pos"]) & (x["minus_n"] == state["minus_n"]))
+        return F.when(take, F.struct((x["pos"] - x["minus_n"]).alias("next"), x["pos"].alias("pos"),
+                                     x["minus_n"].alias("minus_n"), F.concat(state["acc"], F.array(x)).alias("acc"))
+                      ).otherwise(state)
+
+    return (cand.select(id_col, F.inline(F.aggregate("found", start, step)["acc"]))
+            .groupBy(id_col, "pos", "kind").agg(F.min("term").alias("value"))
+            .select(id_col, F.col("pos").alias("position"), F.col("kind").alias("entity_type"), "value"))

@@ -17,4 +17,4 @@ def decode_audio(spark: SparkSession, root: str) -> DataFrame:
 def audio_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per device: clips, decodable clips, their total duration and recognizer-ready clips."""
     (clips,) = tables(spark, root, "audio_clips")
-    return AU.inventory(AU.decode_audio(clips), clips)
+    return AU.inventory(AU.decode_audio(clips, with_pcm=False), clips)

@@ -248,7 +248,11 @@ def ingest_rows(responses: DataFrame) -> DataFrame:
     """Validate responses (copies once) in one pass: every row carries ``kind`` = ``hit``,
     ``unusable_hit`` (no usable http(s) URL) or ``failed_response`` (non-200 or null images,
     one row per response with its status and null hit fields)."""
-    uniq = S.unique_responses(responses)
+    return checked_hits(S.unique_responses(responses))
+
+
+def checked_hits(uniq: DataFrame) -> DataFrame:
+    """``ingest_rows`` of responses that hold no copies."""
     usable = (F.col("status") == 200) & F.col("images").isNotNull()
     # A failed response keeps one row with an empty hit so the same explode carries it.
     blank = F.array(F.lit(None).cast(uniq.schema["images"].dataType.elementType))

@@ -145,7 +145,8 @@ def test_streaming_ingest_restarts_without_duplicates(spark, odd_dir, tmp_path):
     shutil.copy(os.path.join(land, "search_results.parquet"), os.path.join(land, "search_results.parquet.again"))
     again = multiset(ST.streaming_search_ingest(spark, land, out=out).collect())
     assert first == again
-    batch = multiset(spark.read.parquet(os.path.join(out, "hits")).select(*ST.STREAM_INGEST_COLUMNS).collect())
+    landed = spark.read.parquet(os.path.join(out, "landed"))
+    batch = multiset(landed.where("kind = 'hit'").select(*ST.STREAM_INGEST_COLUMNS).collect())
     assert batch == first
 
 

@@ -11,7 +11,9 @@ from pyspark import cloudpickle
 from tagloom.operators import audio as AU
 from tagloom.operators import images as IM
 from tagloom.operators.listing import extract_cards, parse_cards
+from tagloom.plans import image_jobs, listing_jobs
 from tagloom.sources.images import decode_bmp, decode_images, encode_bmp
+from tagloom.sources.tables import read_table
 from tagloom.sources.web import fetch_urls
 
 # The recognizer and transport below are defined here, so ship them to executors by value.
@@ -46,6 +48,44 @@ def test_cards_truncated_page_and_empty():
     assert cards("") == []
 
 
+def test_a_slash_does_not_close_a_card():
+    assert cards('<li class="product-tile"/><div class="tile-image"/><img class="tile-img" src="/x.jpg"/>') == [(0, "/x.jpg")]
+
+
+def test_listing_jobs_on_small_tables(spark, tmp_path):
+    # Made-up pages: two fetches of one path (one failed), a path without a rule, a page without html.
+    tile = '<li class="product-tile"><div class="tile-image"><img class="tile-img" src="{}"></div></li>'
+    pages = [(1, "boots", 200, tile.format("/a.jpg") + tile.format("/a.jpg") + '<li class="product-tile"></li>'),
+             (2, "boots", 404, tile.format("/lost.jpg")), (3, "coats", 200, tile.format("/c.jpg")), (4, "hats", 200, None)]
+    rules = [(7, "p", "listing", "boots", ["red", "boots"], 0), (8, "p", "listing", "hats", ["hats"], 1),
+             (9, "p", "search", "coats", ["coats"], 2)]
+    spark.createDataFrame(pages, "page_id long, path string, status int, html string").write.parquet(
+        str(tmp_path / "listing_pages.parquet"))
+    spark.createDataFrame(rules, "rule_id long, project string, source string, request string, tag_names array<string>, "
+                                 "class_ord int").write.parquet(str(tmp_path / "request_labels.parquet"))
+    got = sorted(tuple(r) for r in listing_jobs.inherit_tags(spark, str(tmp_path)).collect())
+    assert got == [(1, 0, 7, "/a.jpg", ["red", "boots"]), (1, 1, 7, "/a.jpg", ["red", "boots"])]
+    quality = sorted(tuple(r) for r in listing_jobs.listing_card_quality(spark, str(tmp_path)).collect())
+    assert quality == [("boots", 2, 1, 3, 2, 1), ("coats", 1, 1, 1, 1, 1), ("hats", 1, 1, 0, 0, 0)]
+
+
+def test_photo_jobs_keep_every_photo(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    photos = {r["photo_id"]: r["image"] for r in read_table(spark, root, "photos").collect()}
+    prepared = {r["photo_id"]: r for r in image_jobs.photo_preparation(spark, root).collect()}
+    resized = {r["photo_id"]: r for r in image_jobs.resize_images(spark, root).collect()}
+    assert prepared.keys() == resized.keys() == photos.keys()
+    for pid, image in photos.items():
+        whole = image is not None and image["data"] is not None and len(image["data"]) == (
+            image["height"] * image["width"] * image["nChannels"]) > 0
+        assert resized[pid]["has_error"] == (not whole)
+        assert (prepared[pid]["error"] is None) == (whole and image["nChannels"] == 3)
+        if whole:
+            assert len(resized[pid]["data"]) == 256 * 256 * image["nChannels"]
+        if prepared[pid]["error"] is None:
+            assert len(prepared[pid]["data"]) == 227 * 227 * 3
+
+
 def test_extract_cards_job(spark):
     pages = spark.createDataFrame(
         [(1, '<li class="product-tile"><div class="tile-image"><img class="tile-img" src="/1.jpg"></div></li>'),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import search as S
 from tagloom.operators import tags as TG
 from tagloom.plans import search_jobs as J
+from tagloom.plans import tag_jobs
 from tagloom.plans.common import expected_sql
 from tagloom.sources.tables import SCHEMAS
 from tests.compare import duck, multiset
@@ -46,6 +47,18 @@ def test_ensure_tags_is_idempotent_and_ids_are_fresh(spark, sf001):
                                                        .where("is_new").collect())
 
 
+def test_registry_sync_adds_missing_tags_once(spark, sf001, tmp_path):
+    rules = os.path.join(sf001, "request_labels.parquet")
+    first = tag_jobs.tag_registry_sync(spark, sf001, out=str(tmp_path / "first"))
+    assert first.where("is_new").count() > 0
+    again = tmp_path / "again"
+    spark.read.parquet(str(tmp_path / "first" / "vision_tags")).write.parquet(str(again / "vision_tags.parquet"))
+    spark.read.parquet(rules).write.parquet(str(again / "request_labels.parquet"))
+    second = tag_jobs.tag_registry_sync(spark, str(again), out=str(tmp_path / "second"))
+    assert second.where("is_new").count() == 0
+    assert second.count() == first.count()
+
+
 def test_paged_search_matches_brute_force(spark):
     # Made-up catalog and rules; "site:" words are not terms.
     urls = [(f"https://x/{i:03d}.jpg", name) for i, name in enumerate(
