@@ -11,6 +11,7 @@ from __future__ import annotations
 import struct
 from typing import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,6 +136,38 @@ def transcribe(decoded: DataFrame, make_recognizer: Callable[[], Callable[[dict]
     return cols.mapInArrow(run, TRANSCRIPT_SCHEMA)
 
 
+SAMPLE_TYPES = {1: "u1", 2: "<i2", 4: "<i4"}
+SEGMENT = 1 << 16
+
+
+def main_pitch(clip: dict) -> float | None:
+    """The frequency in Hz that holds most of a clip's energy; null for silence. The spectra of
+    segments are added up, so a long recording takes no more memory than its samples."""
+    if clip["sample_width"] not in SAMPLE_TYPES:
+        raise ValueError(f"{clip['sample_width']} bytes per sample are not supported")
+    frames = np.frombuffer(clip["pcm"], SAMPLE_TYPES[clip["sample_width"]]).reshape(-1, clip["channels"])
+    power = np.zeros(SEGMENT + 1)
+    for at in range(0, len(frames), SEGMENT):
+        wave = frames[at:at + SEGMENT].mean(axis=1)
+        power += np.abs(np.fft.rfft(wave - wave.mean(), 2 * SEGMENT)) ** 2
+    loudest = int(power.argmax())
+    return loudest * clip["sample_rate"] / (2 * SEGMENT) if power[loudest] > 1e-6 else None
+
+
+def pitch_recognizer(phrases: dict[int, str], tolerance: float = 5.0) -> Callable[[], Callable[[dict], tuple]]:
+    """A recognizer for devices that signal a command by a tone: ``phrases`` names the words that
+    each pitch in Hz stands for. Silence, and tones further than ``tolerance`` from every known
+    pitch, are ``unclear``."""
+    def recognize(clip: dict) -> tuple[str, str | None]:
+        pitch = main_pitch(clip)
+        nearest = min(phrases, key=lambda known: abs(known - pitch), default=None) if pitch is not None else None
+        if nearest is None or abs(nearest - pitch) > tolerance:
+            return "unclear", None
+        return "ok", phrases[nearest]
+
+    return lambda: recognize
+
+
 def speech_to_intent(clips: DataFrame, make_recognizer, model, id_col: str = "clip_id") -> DataFrame:
     """decode -> transcribe -> intent. A clip that fails transcription keeps its status and gets
     a null intent."""

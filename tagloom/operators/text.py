@@ -17,6 +17,8 @@ from tagloom.functions.text import clean_language, normalized, words
 
 # A token is a run of Unicode letters, or a run of characters that are neither letters nor
 # (Unicode) white space; the latter break key-phrase candidates.
+# Hash groups within which documents are numbered.
+NUMBERED_GROUPS = 1024
 TOKEN = r"(?U)(\p{L}+|[^\p{L}\s]+)"
 
 
@@ -95,20 +97,22 @@ def key_phrases(docs: DataFrame, lexicon: DataFrame, key: list[str], k: int = 5)
     return ranked.select(*key, F.col("rank").cast("int").alias("rank"), "phrase", "score")
 
 
-def pack_documents(docs: DataFrame, n_batches: int | None = 64, docs_per_batch: int | None = None) -> DataFrame:
-    """Group documents into JSON payloads ``{"documents": [{"language", "id", "text"}, ...]}``.
+def pack_documents(docs: DataFrame, docs_per_payload: int) -> DataFrame:
+    """Group documents into JSON payloads ``{"documents": [{"language", "id", "text"}, ...]}`` of
+    ``docs_per_payload`` documents each; only the last payload may hold fewer.
 
-    A document's batch is ``pmod(xxhash64(id), n)``, stable across runs; elements are ordered
-    by id. With ``docs_per_batch``, ``n`` is derived from the document count so payloads stay
-    about that size however large the table grows; otherwise ``n = n_batches``.
+    Documents are numbered without gaps, in the order of their ids within hash groups, so the same
+    table always gives the same payloads. Each group is numbered by a task of its own, after the
+    documents of the groups before it have been counted.
     """
-    if docs_per_batch:
-        n = max(1, -(-docs.count() // docs_per_batch))
-    else:
-        n = n_batches or 1
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int")
-    grouped = (docs.select(batch.alias("batch"), F.struct(F.col("doc_id").alias("id"), "language", "text").alias("d"))
-               .groupBy("batch").agg(F.array_sort(F.collect_list("d")).alias("ds")))
+    rows = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(NUMBERED_GROUPS)).alias("group"),
+                       F.struct(F.col("doc_id").alias("id"), "language", "text").alias("d"))
+    counts = rows.groupBy("group").agg(F.count("*").alias("n"))
+    before = counts.select("group", (F.sum("n").over(Window.orderBy("group")) - F.col("n")).alias("before"))
+    number = F.row_number().over(Window.partitionBy("group").orderBy("d")) - 1
+    grouped = (rows.withColumn("number", number).join(before, "group")
+               .groupBy(F.floor((F.col("before") + F.col("number")) / docs_per_payload).alias("batch"))
+               .agg(F.array_sort(F.collect_list("d")).alias("ds")))
     elements = F.transform("ds", lambda d: F.struct(d["language"].alias("language"), d["id"].alias("id"),
                                                      d["text"].alias("text")))
     payload = F.to_json(F.struct(elements.alias("documents")), {"ignoreNullFields": "false"})

@@ -14,7 +14,7 @@ from tagloom.plans.common import output_dir, sub, tables, write_table
 from tagloom.sources.keyed import read_keyed, upsert_keyed
 
 K = 5
-N_BATCHES = 64
+DOCS_PER_PAYLOAD = 2
 
 
 def key_phrases(spark: SparkSession, root: str, k: int = K) -> DataFrame:
@@ -86,14 +86,14 @@ def _current_with_text(spark: SparkSession, root: str) -> DataFrame:
     return current.select("doc_id", clean_language(F.col("language")).alias("language"), "text")
 
 
-def pack_documents(spark: SparkSession, root: str, n_batches: int = N_BATCHES) -> DataFrame:
+def pack_documents(spark: SparkSession, root: str, docs_per_payload: int = DOCS_PER_PAYLOAD) -> DataFrame:
     """Current documents grouped into JSON request payloads, each document in one payload."""
-    return TX.pack_documents(_current_with_text(spark, root), n_batches)
+    return TX.pack_documents(_current_with_text(spark, root), docs_per_payload)
 
 
-def document_batches_roundtrip(spark: SparkSession, root: str, n_batches: int = N_BATCHES) -> DataFrame:
+def document_batches_roundtrip(spark: SparkSession, root: str, docs_per_payload: int = DOCS_PER_PAYLOAD) -> DataFrame:
     """Documents packed into payloads and parsed back; equals the packed input."""
-    return TX.unpack_payloads(TX.pack_documents(_current_with_text(spark, root), n_batches))
+    return TX.unpack_payloads(TX.pack_documents(_current_with_text(spark, root), docs_per_payload))
 
 
 def unpack_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -76,6 +76,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "audio_clips": _schema(
         ("clip_id", T.LongType()), ("path", T.StringType()), ("device", T.StringType()),
         ("recorded_at", TS), ("content", T.BinaryType())),
+    "recognizer_phrases": _schema(("pitch_hz", T.LongType()), ("phrase", T.StringType())),
     "lexicon": _schema(
         ("term", T.StringType()), ("kind", T.StringType()), ("language", T.StringType())),
     "image_files": _schema(

@@ -70,9 +70,11 @@ def test_pack_documents_roundtrip_keeps_text_exactly(spark):
     docs = spark.createDataFrame([(f"{d}-{i}", lang, t) for i, (d, lang, t) in enumerate(rows)],
                                  "doc_id string, language string, text string")
     packed = TX.pack_documents(docs, 4)
-    assert sum(r["n_docs"] for r in packed.collect()) == len(rows)
-    sized = TX.pack_documents(docs, docs_per_batch=5).collect()
-    assert len(sized) <= 7 and sum(r["n_docs"] for r in sized) == len(rows)
+    payloads = packed.collect()
+    assert sorted(r["n_docs"] for r in payloads) == [3] + [4] * 8
+    assert len({r["batch"] for r in payloads}) == 9
+    assert sorted(payloads) == sorted(TX.pack_documents(docs.repartition(5), 4).collect())
+    assert TX.pack_documents(docs.limit(0), 4).count() == 0
     back = sorted(tuple(r) for r in TX.unpack_payloads(packed).collect())
     assert back == sorted(tuple(r) for r in docs.select("doc_id", "language", "text").collect())
 
