@@ -19,7 +19,13 @@ SEGMENT = 1 << 20
 # One space between two word characters always starts a new token, so text may be cut there.
 CUT = re.compile(r"(?<=\w) (?=\w)")
 # Runs so long that the fast encoder's splitting would be slow; such texts take the other encoder.
-LONG_RUN = re.compile(r"\s{1000}|[^\s]{20000}")
+LONG_RUN = re.compile(r"\s{1000}|\S{20000}")
+# Such a run fills ten (or 200) neighbours among every hundredth character, which is quick to rule out.
+SAMPLED_RUN = re.compile(r"\s{10}|\S{200}")
+
+
+def has_long_run(text: str) -> bool:
+    return bool(SAMPLED_RUN.search(text[::100]) and LONG_RUN.search(text))
 
 
 def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -56,7 +62,7 @@ class Encoder:
             cut = CUT.search(text, start + SEGMENT) if len(text) - start > SEGMENT else None
             end = cut.start() if cut else len(text)
             part = text[start:end]
-            ids = (self.whole.encode(part, add_special_tokens=False).ids if LONG_RUN.search(part)
+            ids = (self.whole.encode(part, add_special_tokens=False).ids if has_long_run(part)
                    else self.fast.encode_ordinary(part))
             parts.append(np.array(ids, dtype="<u4"))
             start = end

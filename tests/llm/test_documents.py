@@ -136,6 +136,15 @@ def test_both_encoders_agree_on_odd_text(tokenizer_path, monkeypatch):
     assert encode(text).tolist() == expected
 
 
+def test_long_runs_are_found_wherever_they_start():
+    for before in range(0, 230, 7):
+        for run, least in ((" ", 1000), ("x", 20000)):
+            other = "ab " * 50 + ("x" if run == " " else " ")
+            for length in (least - 1, least):
+                text = (other * 2)[-before:] * bool(before) + run * length + other[::-1]
+                assert packing.has_long_run(text) == bool(packing.LONG_RUN.search(text))
+
+
 def test_repeated_lines_go_from_all_but_the_last_document(docs, texts):
     def key(line):
         return lower(line.strip(" \t\n\x0b\x0c\r"))
