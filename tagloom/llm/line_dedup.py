@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tagloom.llm.common import WHITE_SPACE, lower_ascii, stored
 
 
+def stripped(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def line_key(line: Column) -> Column:
     """The form in which lines are compared: white space stripped at both ends, A-Z lower-cased."""
-    return lower_ascii(F.btrim(line, F.lit(WHITE_SPACE)))
+    return lower_ascii(stripped(line))
 
 
 def key_hash(key: Column) -> Column:
@@ -32,10 +36,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     document; rows without an id neither count nor lose lines. Input columns named ``n_lines``
     or ``n_dropped`` are replaced.
     """
+    # Lines are stripped and measured first; those of ASCII characters only take the quicker ``lower``.
+    ascii_only = F.octet_length("line") == F.char_length("line")
     keys = stored(docs.filter(F.col(doc_id).isNotNull())
                   .select(F.col(doc_id).alias("doc"), F.explode(F.split(text, "\n")).alias("line"))
-                  .select("doc", line_key(F.col("line")).alias("key"))
-                  .filter(F.char_length("key") >= min_chars)
+                  .select("doc", stripped(F.col("line")).alias("line")).filter(F.char_length("line") >= min_chars)
+                  .select("doc", F.when(ascii_only, F.lower("line")).otherwise(lower_ascii("line")).alias("key"))
                   .select("doc", key_hash(F.col("key")).alias("hash")), "line_keys")
     shared = stored(keys.groupBy("hash").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("last"))
                     .filter(F.col("docs") >= min_docs).select("hash", "last"), "shared_lines")
