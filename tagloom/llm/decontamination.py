@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -21,12 +22,16 @@ def words(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
 
 
-def window_anchors(terms: np.ndarray, window: int, counts: dict[int, int]) -> set[int]:
+def word_hashes(found: list[bytes]) -> np.ndarray:
+    return pd.util.hash_array(np.array(found, object)).view(np.int64)
+
+
+def window_anchors(terms: np.ndarray, window: int, counts: np.ndarray) -> set[int]:
     """Places in an item that hold, for every window of it, that window's rarest terms."""
     places: set[int] = set()
     for start in range(max(1, len(terms) - window + 1)):
         inside = range(start, min(start + window, len(terms)))
-        places.update(sorted(inside, key=lambda i: (counts.get(int(terms[i]), 0), i))[:ANCHORS])
+        places.update(sorted(inside, key=lambda i: (counts[terms[i]], i))[:ANCHORS])
     return places
 
 
@@ -46,8 +51,7 @@ def phrase_hits(doc: np.ndarray, item: np.ndarray, shift: int, window: int, chan
 
 
 def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
-                        item_text: str = "text", window: int = 13, changed: int = 1,
-                        max_item_words: int = 5_000_000) -> DataFrame:
+                        item_text: str = "text", window: int = 13, changed: int = 1) -> DataFrame:
     """The other columns of ``docs`` with ``n_words``, ``n_hit`` (words inside an exact window of
     any item), ``items`` (sorted ids of the items with exact windows) and ``near_items`` (those
     with a window in which at most ``changed`` words are replaced, exact ones included).
@@ -57,65 +61,108 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
     terms, counted over all documents, are shifted by their place in the item and intersected;
     where enough of them meet, the whole window is compared.
 
-    ``items`` is the fixed query set: its words go to every task, and more than
-    ``max_item_words`` are refused (run such a suite in parts). Null texts have no words, repeated
+    Items are tables like the documents, so a suite may have any size; tasks and the driver hold
+    only a 64-bit hash and a count for each distinct word of it. Null texts have no words, repeated
     rows are judged each, repeated item ids count once, and input columns with the names of
     results are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     made = ["n_words", "n_hit", "items", "near_items"]
-    number: dict[bytes, int] = {}
-    names, terms, total = [], [], 0
-    for row in items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).toLocalIterator():
-        found = words(row.text)
-        total += len(found)
-        if total > max_item_words:
-            raise ValueError(f"the items hold more than {max_item_words} words; run them in parts")
-        if found and row.id is not None:
-            names.append(row.id)
-            terms.append(np.array([number.setdefault(w, len(number) + 1) for w in found], np.int32))
-    vocabulary, wanted = spark.sparkContext.broadcast(number), spark.sparkContext.broadcast((names, terms))
+    suite = items.select(F.struct(F.monotonically_increasing_id().alias("__number"), F.col(item_id).cast("string").alias("id"))
+                         .alias("row"), F.col(item_text).alias("text")).filter("row.id is not null")
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {w for t in batch.column(0) for w in words(t.as_py())}
+            yield pa.RecordBatch.from_arrays([pa.array(word_hashes(list(found)))], names=["word"])
+
+    known = suite.select("text").mapInArrow(distinct_words, "word long").distinct().toArrow().column(0).to_numpy()
+    # The last entry stands for no word, so that every search ends inside.
+    vocabulary = spark.sparkContext.broadcast(np.append(np.sort(known), np.iinfo(np.int64).max))
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = vocabulary.value.get
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                each = [np.array([get(w, 0) for w in words(t.as_py())], np.int32) for t in part.column(1)]
+                each = [words(t.as_py()) for t in part.column(1)]
+                hashes = word_hashes([w for found in each for w in found])
+                place = np.searchsorted(vocabulary.value, hashes)
+                terms = np.where(vocabulary.value[place] == hashes, place + 1, 0).astype(np.int32)
                 ends = np.cumsum([0, *map(len, each)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(each), pa.int32()))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(terms))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["row", "terms"])
 
-    source = docs.select(F.struct(F.monotonically_increasing_id().alias("__number"), *[
-        c for c in docs.columns if c not in (text, *made)]).alias("row"), F.col(text).alias("text"))
-    index = stored(source.mapInArrow(numbered, f"row {source.schema['row'].dataType.simpleString()}, terms array<int>")
-                   .withColumn("number", F.col("row.__number")), "postings")
-    counts = dict(index.select(F.explode("terms").alias("term")).filter("term > 0").groupBy("term").count().collect())
-
-    anchors = [(i, int(item[place]), place, max(1, min(ANCHORS, window, len(item)) - changed))
-               for i, item in enumerate(terms) for place in window_anchors(item, window, counts)]
-    anchor_table = spark.createDataFrame(anchors, "item int, term int, place int, needed int")
-    postings = index.select("number", F.posexplode("terms").alias("position", "term")).filter("term > 0")
-    meeting = (postings.join(F.broadcast(anchor_table), "term")
+    def indexed(rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows.mapInArrow(numbered, f"row {rows.schema['row'].dataType.simpleString()}, terms array<int>")
+                      .withColumn("number", F.col("row.__number")), name)
+
+    index = indexed(docs.select(F.struct(F.monotonically_increasing_id().alias("__number"), *[
+        c for c in docs.columns if c not in (text, *made)]).alias("row"), F.col(text).alias("text")), "postings")
+    wanted = indexed(suite, "items").select(F.col("number").alias("item"), "row.id", F.col("terms").alias("wanted"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            term, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(term, pa.int32()), pa.array(n, pa.int64())], names=["term", "n"])
+
+    totals = index.select("terms").mapInArrow(counted, "term int, n long").groupBy("term").agg(F.sum("n")).toArrow()
+    each = np.zeros(len(vocabulary.value) + 1, np.int64)
+    each[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
+    counts = spark.sparkContext.broadcast(each)
+
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, terms in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                terms = terms.values.to_numpy()
+                places = np.array(sorted(window_anchors(terms, window, counts.value)), np.int32)
+                needed = max(1, min(ANCHORS, window, len(terms)) - changed)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(places), item, np.int64)), pa.array(terms[places]), pa.array(places),
+                    pa.array(np.full(len(places), needed, np.int32))], names=["item", "term", "place", "needed"])
+
+    anchors = stored(wanted.select("item", "wanted").filter("size(wanted) > 0")
+                     .mapInArrow(anchored, "item long, term int, place int, needed int"), "anchors")
+    is_anchor = np.zeros(len(each), bool)
+    is_anchor[anchors.select("term").distinct().toArrow().column(0).to_numpy()] = True
+    is_anchor = spark.sparkContext.broadcast(is_anchor)
+
+    def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                lengths = part.column(1).value_lengths().to_numpy()
+                terms = part.column(1).flatten().to_numpy()
+                found = np.flatnonzero(is_anchor.value[terms])
+                row = np.repeat(np.arange(len(lengths)), lengths)[found]
+                position = found - (np.cumsum(lengths) - lengths)[row]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(part.column(0).to_numpy()[row]), pa.array(position, pa.int32()), pa.array(terms[found])],
+                    names=["number", "position", "term"])
+
+    postings = index.select("number", "terms").mapInArrow(posted, "number long, position int, term int")
+    meeting = (postings.join(anchors, "term")
                .groupBy("number", "item", (F.col("position") - F.col("place")).alias("shift"))
                .agg(F.count("*").alias("n"), F.first("needed").alias("needed")).filter("n >= needed")
-               .groupBy("number").agg(F.collect_list(F.struct("item", "shift")).alias("found")))
+               .groupBy("number", "item").agg(F.collect_list("shift").alias("shifts")).join(wanted, "item")
+               .groupBy("number").agg(F.collect_list(F.struct("id", "wanted", "shifts")).alias("found")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, item_terms = wanted.value
         for batch in batches:
             out = []
             for key, doc, found in zip(*(batch.column(i) for i in range(3)), strict=True):
-                doc = doc.values.to_numpy(zero_copy_only=False)
+                doc = doc.values.to_numpy()
                 hit, exact, near = np.zeros(len(doc), bool), set(), set()
-                for item, shift in zip(found.values.field(0).to_pylist(), found.values.field(1).to_pylist(), strict=True):
-                    inside, close = phrase_hits(doc, item_terms[item], shift, window, changed)
-                    if close:
-                        near.add(ids[item])
-                    if inside.any():
-                        exact.add(ids[item])
-                        hit |= inside
+                ids, items, shifts = found.values.flatten()
+                for name, item, at in zip(ids.to_pylist(), items, shifts.to_pylist(), strict=True):
+                    item = item.values.to_numpy()
+                    for shift in at:
+                        inside, close = phrase_hits(doc, item, shift, window, changed)
+                        if close:
+                            near.add(name)
+                        if inside.any():
+                            exact.add(name)
+                            hit |= inside
                 out.append((key.as_py(), int(hit.sum()), sorted(exact), sorted(near)))
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)],

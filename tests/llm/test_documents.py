@@ -195,8 +195,14 @@ def test_benchmark_hits_equal_brute_force(spark):
                         ids.add(name)
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(words), len(hit), sorted(ids))
     assert found[4]["items"] == ["f"] and found[3].near_items == []
-    with pytest.raises(ValueError):
-        decontamination.find_benchmark_text(docs, suite, max_item_words=10)
+
+
+def test_a_suite_of_over_five_million_words_is_searched_whole(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(12_999)), lambda i: F.concat(F.lit("w"), (F.col("id") * 13_000 + i) % 50_021))
+    suite = spark.range(400).select(F.col("id").alias("item_id"), F.array_join(words, " ").alias("text"))
+    docs = suite.filter("item_id in (0, 399)").select("item_id", F.substring_index("text", " ", 20).alias("text"))
+    found = {r.item_id: r for r in decontamination.find_benchmark_text(docs, suite).collect()}
+    assert all(found[i].n_hit == 20 and str(i) in found[i]["items"] for i in (0, 399))
 
 
 def test_one_replaced_word_is_a_near_match(spark):
