@@ -50,16 +50,43 @@ def phrase_hits(doc: np.ndarray, item: np.ndarray, shift: int, window: int, chan
     return hit, bool((fitting >= size - changed).any())
 
 
+def is_near(doc: np.ndarray, item: np.ndarray, shift: int, window: int, changed: int) -> bool:
+    """Whether some window of ``item`` stands in ``doc`` at ``shift`` to ``shift + changed`` but for
+    up to ``changed`` words that are replaced, inserted or, between its first and last, left out."""
+    size = min(window, len(item))
+    starts = np.arange(len(item) - size + 1)
+    far = changed + 1
+    # Least changes so far for every window (column), by how far its next word is shifted (row).
+    least = np.zeros((far, len(starts)), np.int64)
+    slide = shift + np.arange(far)[:, None]
+    for k in range(size):
+        if k:
+            for i in range(1, far):
+                least[i] = np.minimum(least[i], least[i - 1] + 1)
+        at = starts + k + slide
+        inside = (at >= 0) & (at < len(doc))
+        differs = np.where(inside, doc[np.clip(at, 0, len(doc) - 1)] != item[starts + k], far)
+        after = least + differs
+        if 0 < k < size - 1:
+            after[:-1] = np.minimum(after[:-1], least[1:] + 1)
+        least = after
+        if least.min() > changed:
+            return False
+    return True
+
+
 def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                         item_text: str = "text", window: int = 13, changed: int = 1) -> DataFrame:
     """The other columns of ``docs`` with ``n_words``, ``n_hit`` (words inside an exact window of
     any item), ``items`` (sorted ids of the items with exact windows) and ``near_items`` (those
-    with a window in which at most ``changed`` words are replaced, exact ones included).
+    with a window in which at most ``changed`` words are replaced, inserted or left out between
+    others, exact ones included).
 
     A window is ``window`` consecutive words of an item; a shorter item is one window. Documents
     are stored as term numbers with their positions. For every window the postings of its rarest
     terms, counted over all documents, are shifted by their place in the item and intersected;
-    where enough of them meet, the whole window is compared.
+    where enough of them meet, at shifts that differ by ``changed`` at most, the whole window is
+    compared.
 
     Items are tables like the documents, so a suite may have any size; tasks and the driver hold
     only a 64-bit hash and a count for each distinct word of it. Null texts have no words, repeated
@@ -141,8 +168,11 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
                     names=["number", "position", "term"])
 
     postings = index.select("number", "terms").mapInArrow(posted, "number long, position int, term int")
+    # An inserted or left out word moves the terms behind it, so each one also counts for the shifts below its own.
+    shift = F.col("position") - F.col("place")
     meeting = (postings.join(anchors, "term")
-               .groupBy("number", "item", (F.col("position") - F.col("place")).alias("shift"))
+               .select("number", "item", "needed", F.explode(F.sequence(shift - changed, shift)).alias("shift"))
+               .groupBy("number", "item", "shift")
                .agg(F.count("*").alias("n"), F.first("needed").alias("needed")).filter("n >= needed")
                .groupBy("number", "item").agg(F.collect_list("shift").alias("shifts")).join(wanted, "item")
                .groupBy("number").agg(F.collect_list(F.struct("id", "wanted", "shifts")).alias("found")))
@@ -156,13 +186,15 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
                 ids, items, shifts = found.values.flatten()
                 for name, item, at in zip(ids.to_pylist(), items, shifts.to_pylist(), strict=True):
                     item = item.values.to_numpy()
-                    for shift in at:
+                    for shift in {low + i for low in at for i in range(changed + 1)}:
                         inside, close = phrase_hits(doc, item, shift, window, changed)
                         if close:
                             near.add(name)
                         if inside.any():
                             exact.add(name)
                             hit |= inside
+                    if name not in near and any(is_near(doc, item, low, window, changed) for low in at):
+                        near.add(name)
                 out.append((key.as_py(), int(hit.sum()), sorted(exact), sorted(near)))
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)],

@@ -212,6 +212,16 @@ def test_one_replaced_word_is_a_near_match(spark):
     assert (found[1].n_hit, found[1]["items"], found[1].near_items, found[2].near_items) == (0, [], ["q"], [])
 
 
+def test_one_inserted_or_left_out_word_is_a_near_match(spark):
+    item = "made up benchmark question with thirteen words in all for this test case"
+    words = item.split()
+    texts = [" ".join(["so", *words[:i], *extra, *words[i + skip:], "on"]) for i in range(1, 12) for extra, skip in (([], 1), (["new"], 0))]
+    two = ["made up question with thirteen words in for this test case", "made up a benchmark question with thirteen words in all of for this test case"]
+    docs = spark.createDataFrame(list(enumerate(texts + two)), "id long, text string")
+    found = decontamination.find_benchmark_text(docs, spark.createDataFrame([("q", item)], "item_id string, text string")).collect()
+    assert {r.id for r in found if r.near_items == ["q"]} == set(range(len(texts))) and not any(r.n_hit for r in found)
+
+
 def test_contaminated_share_is_exact(spark):
     rows = spark.createDataFrame([(20, 1), (21, 1), (400, 20), (401, 20), (0, 0)], "n_words long, n_hit long")
     assert [r[0] for r in rows.select(decontamination.is_contaminated()).collect()] == [True, False, True, False, False]
