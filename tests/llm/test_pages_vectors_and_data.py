@@ -91,6 +91,16 @@ def test_words_around_known_phones_reveal_unseen_ones(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "id long, text string")).count() == 0
 
 
+def test_learned_identifiers_are_found_next_to_others(spark):
+    # Phone numbers and addresses here are made up for the test.
+    texts = [f"Please call me at +1 415 555 01{i:02}" for i in range(12)]
+    texts += ["call me at 415-555-0177 jane@example.com", "order 7781 phone 415-555-0177", "415-555-0177",
+              "é jane@example.com 415-555-0177 10.0.0.1 or joe@example.com", "jane@example.com 555-0177"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    learned = {r.id: [(s.kind, texts[r.id][s.start:s.end]) for s in r.learned] for r in found if r.learned}
+    assert learned == {i: [("phone", "415-555-0177")] for i in range(12, 16)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><h1>Head&amp;line</h1>intro <b>bold</b>text
 <script>if (a < b) document.write("<p>no</p>")</script><ul><li>x<li>y<ol><li>p<li>q</ol><li>z</ul><div hidden>no</div>
 <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3<tr><td>b<td>12</table><p>one<p style="display: none">two<div>three<br>four</div>
