@@ -99,37 +99,38 @@ def other_identifiers() -> Column:
         s.start.alias("start"), s.end.alias("end"), s.value.alias("value"), context(s.before).alias("context")))
 
 
-def learn_identifiers(known: DataFrame, unknown: DataFrame, min_known: int, min_confidence: float,
-                      rounds: int) -> DataFrame:
+def learn_identifiers(known: DataFrame, unknown: DataFrame, min_known: int, min_confidence: float) -> DataFrame:
     """(value, kind) of the unknown identifiers that the contexts of known ones reveal.
 
     ``known`` (kind, context, value) seeds the entities; ``unknown`` (context, value) are other
     identifiers. Each round scores a context, for a kind, by the share of its distinct identifiers
     known as that kind, and an unknown identifier by the contexts that it stands in together
-    (one minus the product of their doubts). Those that reach ``min_confidence`` are known in the
-    next round, so contexts learned from them find more.
+    (one minus the product of their doubts). Those that reach ``min_confidence`` keep their kind and
+    are known in the next round, so contexts learned from them find more, until a round finds none.
     """
     edges = stored(known.select("context", "value", "kind").unionByName(
         unknown.withColumn("kind", F.lit(None).cast("string"))).filter("context != ''").distinct(), "identifiers")
     sizes = edges.groupBy("context").agg(F.count_distinct("value").alias("size"))
     open_edges = edges.filter("kind is null").select("context", "value")
-    learned = None
-    for _ in range(rounds):
-        labelled = edges.filter("kind is not null")
-        if learned is not None:
-            labelled = labelled.unionByName(open_edges.join(learned, "value")).distinct()
+    learned, before = edges.select("value", "kind").limit(0), 0
+    while True:
+        labelled = edges.filter("kind is not null").unionByName(open_edges.join(learned, "value")).distinct()
         contexts = (labelled.groupBy("context", "kind").agg(F.count("*").alias("known"))
                     .filter(F.col("known") >= min_known).join(sizes, "context")
                     .withColumn("confidence", F.col("known") / F.col("size")))
         doubts = F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9))))
-        scores = (open_edges.join(contexts, "context").groupBy("value", "kind")
+        scores = (open_edges.join(learned, "value", "left_anti").join(contexts, "context").groupBy("value", "kind")
                   .agg((1 - F.exp(doubts)).alias("score")).filter(F.col("score") >= min_confidence))
-        learned = stored(scores.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")), "learned")
-    return learned
+        new = scores.groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+        learned = stored(learned.unionByName(new), "learned")
+        now = learned.count()
+        if now == before:
+            return learned
+        before = now
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", min_known: int = 3, min_confidence: float = 0.7,
-                       rounds: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", min_known: int = 3,
+                       min_confidence: float = 0.7) -> DataFrame:
     """The other columns of ``docs`` with ``base`` and ``learned``: arrays of (kind, start, end).
 
     ``base`` holds emails, IP addresses, payment cards (16 to 19 digits passing Luhn) and phone
@@ -148,7 +149,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", min_known: int = 3,
     found = stored(rows.select("row", "number", "base", other_identifiers().alias("others")), "personal_data")
     known = found.select(F.inline("base")).select("kind", "context", "value")
     unknown = found.select("number", F.inline("others"))
-    learned = learn_identifiers(known, unknown.select("context", "value"), min_known, min_confidence, rounds)
+    learned = learn_identifiers(known, unknown.select("context", "value"), min_known, min_confidence)
     spans = (unknown.join(learned, "value").groupBy("number")
              .agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("learned")))
     plain = F.transform("base", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))

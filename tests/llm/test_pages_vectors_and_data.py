@@ -101,6 +101,15 @@ def test_learned_identifiers_are_found_next_to_others(spark):
     assert learned == {i: [("phone", "415-555-0177")] for i in range(12, 16)}
 
 
+def test_identifiers_are_learned_through_chains_of_contexts(spark):
+    # Phone numbers here are made up for the test; each step's are revealed by those of the step before.
+    steps = [[f"+1 415 555 010{j}" for j in range(3)]] + [[f"555-{i}{j}0-0199" for j in range(3)] for i in range(5)]
+    texts = [f"list {'abcde'[i]} {'xyz'[j]} {value}" for i in range(5) for j in range(3) for value in [*steps[i], steps[i + 1][j]]]
+    found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "name string").selectExpr("name", "name text"))
+    learned = {r.name[s.start:s.end] for r in found.collect() for s in r.learned}
+    assert learned == {value for step in steps[1:] for value in step}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><h1>Head&amp;line</h1>intro <b>bold</b>text
 <script>if (a < b) document.write("<p>no</p>")</script><ul><li>x<li>y<ol><li>p<li>q</ol><li>z</ul><div hidden>no</div>
 <table><tr><th>Name<th>Qty<tr><td>apple pie<td>3<tr><td>b<td>12</table><p>one<p style="display: none">two<div>three<br>four</div>
