@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagloom.llm import (decontamination, embedding_dedup, html_text, line_dedup, packing, personal_data, sharding, simhash,
-                         toxicity, url_reputation)
+from tagloom.llm import (decontamination, embedding_dedup, fill_in_middle, html_text, line_dedup, packing, personal_data,
+                         secret_scan, sharding, simhash, source_divergence, toxicity, url_reputation)
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
              ("block", "com/de/")]
@@ -120,3 +120,38 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more and name each connected group."""
     return embedding_dedup.near_duplicate_vectors(read(spark, root, "embeddings"), min_cosine=0.95)
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Rank, for every source of a language, all other sources by how differently they write, and the
+    50 terms that it uses more than its language does."""
+    return source_divergence.source_divergence(read(spark, root, "documents"), min_docs=30, smoothing=5, top_terms=50)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find assigned passwords and tokens, access key ids, hexadecimal keys and what looks like them in
+    all documents, with the digest of the fixed patterns' spans and the list of all spans."""
+    found = secret_scan.find_secrets(read(spark, root, "documents").select("doc_id", "text"))
+    order = {kind: i for i, kind in enumerate((*secret_scan.KINDS, "tagged"))}
+
+    def listed(spans: Column) -> Column:
+        rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start, rank[s.kind], s.kind.alias("kind"), s.end.alias("end"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    kinds = F.transform("base", lambda s: s.kind)
+    return found.select("doc_id", *[(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+                                    for kind in secret_scan.KINDS],
+                        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.concat("base", "tagged")).alias("spans"))
+
+
+def infilling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder all documents for infilling, half of them suffix first, and give the digests of the
+    results and of the texts restored from them."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    made = fill_in_middle.fill_in_middle(docs, seed=7, percent=100, spm_percent=50)
+    restored = fill_in_middle.restore_text(F.col("text"), F.col("form"))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
