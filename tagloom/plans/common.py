@@ -10,22 +10,17 @@ from tagloom.session import job_dir, ship_package
 from tagloom.sources.tables import read_table
 
 
-# Tables whose rows are parsed in Python one by one: their rows are dealt evenly over the shuffle
-# partitions first, since how many tasks read them depends on how their files were written.
-PARSED_IN_PYTHON = {"listing_pages", "photos", "audio_clips", "image_files"}
-
-
-def dealt(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hashed by ``key`` over as many partitions as the session's shuffles have."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def tables(spark: SparkSession, root: str, *names: str, hit_fields: list[str] | None = None) -> list[DataFrame]:
     """Input tables by name; also makes this package importable by the executors' Python.
     ``hit_fields`` limits what is read of the hits in search responses."""
     ship_package(spark)
-    read = [read_table(spark, root, n, hit_fields) for n in names]
-    return [dealt(df, df.columns[0]) if n in PARSED_IN_PYTHON else df for n, df in zip(names, read, strict=True)]
+    return [read_table(spark, root, n, hit_fields) for n in names]
+
+
+def spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """``df`` dealt over ``tasks``, if a number is given: for tables that lie in fewer row groups than
+    the cluster has cores. Large tables are best parsed where they are read, without a shuffle."""
+    return df.repartition(tasks) if tasks else df
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:

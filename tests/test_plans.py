@@ -1,8 +1,10 @@
 """Physical plans: column-only jobs run no Python, caps are limited before the shuffle, filters
 reach the scan and small lookup tables end up broadcast."""
 
+import pytest
+
 from tagloom.operators import search as S
-from tagloom.plans import image_jobs, score_jobs, search_jobs
+from tagloom.plans import audio_jobs, image_jobs, listing_jobs, score_jobs, search_jobs
 from tagloom.plans.common import tables
 
 
@@ -40,3 +42,9 @@ def test_catalog_search_limits_per_query_before_the_shuffle(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan(score_jobs.top_label(spark, sf001))
     assert "ReadSchema: struct<score_id:bigint,probs:array<float>>" in text
+
+
+@pytest.mark.parametrize("job", [listing_jobs.keep_ok, listing_jobs.extract_cards, image_jobs.image_geometry, image_jobs.prepare_images,
+                                 image_jobs.orient_images, audio_jobs.decode_audio])
+def test_pages_pixels_and_audio_are_never_shuffled(spark, sf001, job):
+    assert "Exchange" not in plan(job(spark, sf001))

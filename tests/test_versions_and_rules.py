@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.columns import label_lines
 from tagloom.operators import responses, similarity
 from tagloom.plans import search_jobs, text_jobs
+from tagloom.sources import keyed
 from tagloom.sources.keyed import read_keyed, upsert_keyed
 from tagloom.sources.web import fetch_urls
 
@@ -26,6 +27,47 @@ def test_older_and_equal_versions_change_nothing(spark, tmp_path):
     assert upsert(("a", 3, "newer"), ("a", 2, "late")) == {"a": "newer", "b": "b1", "c": "c1"}
 
 
+def test_an_upsert_that_breaks_off_leaves_no_trace(spark, tmp_path, monkeypatch):
+    def upsert(first, last, at, bucket_rows=20):
+        rows = spark.range(first, last).select("id", F.lit(at).alias("at"), F.concat(F.lit(f"{at} "), "id").alias("v"))
+        upsert_keyed(rows, str(tmp_path), "id", "at", bucket_rows)
+
+    def stored():
+        rows = read_keyed(spark, str(tmp_path)).collect()
+        assert len({r.id for r in rows}) == len(rows)
+        return {r.id: r.v for r in rows}
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the commit")
+
+    expected = {}
+    for at, (first, last) in enumerate([(0, 100), (50, 300), (10, 12), (290, 320), (0, 3), (5, 5)]):
+        with monkeypatch.context() as patch:
+            patch.setattr(keyed, "commit", stop)
+            if first < last:
+                with pytest.raises(RuntimeError):
+                    upsert(first - 5, last + 5, at + 100)
+        if at:
+            assert stored() == expected
+        upsert(first, last, at)
+        expected |= {i: f"{at} {i}" for i in range(first, last)}
+        assert stored() == expected
+    assert len(keyed.last_commit(spark, str(tmp_path)).slots) >= 8  # more buckets as the table grew
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    def files():
+        return {f for f in tmp_path.glob("rows/*/bucket=*/slot=*/*.parquet")}
+
+    for at in range(3):
+        upsert_keyed(spark.range(1000).select("id", F.lit(at).alias("at")), str(tmp_path), "id", "at", bucket_rows=50)
+    before = files()
+    upsert_keyed(spark.range(1).select("id", F.lit(9).alias("at")), str(tmp_path), "id", "at", bucket_rows=50)
+    assert len(files() - before) == 1 and len(before) > 16
+    upsert_keyed(spark.range(0).select("id", F.lit(10).alias("at")), str(tmp_path / "none"), "id", "at")
+    assert read_keyed(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_stored_phrases_and_sentiment_follow_the_newest_version(spark, tmp_path):
     lexicon = spark.createDataFrame([("and", "stop", "en"), ("good", "positive", "en"), ("bad", "negative", "en")],
                                     "term string, kind string, language string")
