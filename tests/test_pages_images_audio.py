@@ -1,12 +1,15 @@
 """Listing-page cards, image operators, WAV decoding and fetching on hand-made inputs."""
 
+import http.client
 import os
 import struct
 import sys
+import time
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tagloom.operators import audio as AU
 from tagloom.operators import images as IM
@@ -14,7 +17,7 @@ from tagloom.operators.listing import extract_cards, parse_cards
 from tagloom.plans import image_jobs, listing_jobs
 from tagloom.sources.images import decode_bmp, decode_images, encode_bmp
 from tagloom.sources.tables import read_table
-from tagloom.sources.web import fetch_urls
+from tagloom.sources.web import fetch_urls, session_transport, stored_answers
 
 # The recognizer and transport below are defined here, so ship them to executors by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -302,3 +305,64 @@ def test_cap_image_size_reports_a_zero_side_as_error(spark):
     assert got[1]["has_error"] and got[1]["data"] is None and (got[1]["new_width"], got[1]["new_height"]) == (1600, 0)
     assert not got[2]["has_error"] and (got[2]["new_width"], got[2]["new_height"]) == (533, 1600)
     assert len(got[2]["data"]) == 533 * 1600 * 3
+
+
+def test_sessions_keep_one_connection_per_host_and_follow_redirects(monkeypatch):
+    opened, asked = [], []
+
+    class Answer:
+        def __init__(self, status, body, location=None):
+            self.status, self.body, self.location = status, body, location
+
+        def read(self):
+            return self.body
+
+        def getheader(self, name):
+            return self.location
+
+    class Connection:  # stands in for the network
+        def __init__(self, host, timeout):
+            self.host, self.uses = host, 0
+            opened.append(host)
+
+        def request(self, method, target, headers):
+            self.uses += 1
+            if self.uses == 3:  # the server closed the connection meanwhile
+                raise ConnectionResetError
+            asked.append((self.host, target, headers["Agent"]))
+            self.target = target
+
+        def getresponse(self):
+            return Answer(302, b"", "/new?a=1") if self.target == "/old" else Answer(200, self.target.encode())
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    get = session_transport()
+    answers = [get(url, 1.0, {"Agent": "x"}) for url in ("http://a/old", "http://a/2", "http://b", "http://a/3")]
+    assert answers == [(200, b"/new?a=1"), (200, b"/2"), (200, b"/"), (200, b"/3")]
+    assert opened == ["a", "a", "b"] and len(asked) == 5
+
+
+def test_a_host_is_asked_by_few_tasks_with_pauses(spark):
+    def transport():
+        name = str(time.monotonic_ns())
+        return lambda url, timeout, headers: (200, f"{name} {time.monotonic()}".encode())
+
+    urls = spark.range(60).select(F.concat(F.lit("http://"), F.when(F.col("id") % 3 > 0, "big").otherwise("small"), F.lit(".example/"), "id").alias("url"))
+    rows = fetch_urls(urls, make_transport=transport, tasks_per_host=2, pause=0.02).collect()
+    times = {}
+    for r in rows:
+        session, at = r.content.decode().split()
+        times.setdefault((r.url.split("/")[2], session), []).append(float(at))
+    assert len(rows) == 60 and sum(host == "big.example" for host, _ in times) <= 2
+    assert all(b - a >= 0.019 for asked in times.values() for a, b in zip(sorted(asked), sorted(asked)[1:]))
+
+
+def test_stored_answers_are_the_latest_per_url(spark):
+    answers = spark.createDataFrame([("u", 503, b"busy", 1), ("u", 200, b"page", 2), ("other", 200, b"", 1)],
+                                    "url string, status int, content binary, fetched_at int")
+    urls = spark.createDataFrame([("u",), ("u",), ("missing",), (None,)], "url string")
+    got = {r.url: (r.status, r.content and bytes(r.content), r.error, r.attempts) for r in stored_answers(urls, answers).collect()}
+    assert got == {"u": (200, b"page", None, 2), "missing": (None, None, "no stored answer", 0)}
