@@ -12,7 +12,8 @@ from tagloom.session import ship_package
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio canvas datalist head iframe noscript object script style svg template title video".split())
@@ -26,7 +27,9 @@ ENDS = {"li": ({"li"}, {"ol", "ul", "menu", "table"}), "dt": ({"dt", "dd"}, {"dl
         "option": ({"option"}, {"select"}), "td": (CELLS, {"tr", "table"}), "th": (CELLS, {"tr", "table"}),
         "tr": ({"tr"}, {"table"}), **{part: ({"tbody", "thead", "tfoot", "tr"}, {"table"}) for part in
                                       ("tbody", "thead", "tfoot")}}
+DEEPEST = 512  # as in browsers, elements below this depth become neighbours of the last one
 WIDEST_PADDING = 40
+MOST_PADDING = 20
 
 
 class Flow:
@@ -60,21 +63,30 @@ class Table:
         self.rows: list[list[str]] = []
 
     def text(self) -> str:
-        """Rows as lines, columns padded to their widest cell (long cells do not widen a column)."""
+        """Rows as lines, columns padded to their widest cell. Only where that would make the table more
+        than ``MOST_PADDING`` times longer, cells over ``WIDEST_PADDING`` characters do not widen a column."""
         rows = [[" ".join(cell.split()) for cell in row] for row in self.rows if any(row)]
-        widths: list[int] = []
-        for row in rows:
-            widths += [0] * (len(row) - len(widths))
-            for i, cell in enumerate(row):
-                widths[i] = max(widths[i], min(len(cell), WIDEST_PADDING))
+        widest = max((len(cell) for row in rows for cell in row), default=0)
+        for limit in (widest, WIDEST_PADDING):
+            widths: list[int] = []
+            for row in rows:
+                widths += [0] * (len(row) - len(widths))
+                for i, cell in enumerate(row):
+                    widths[i] = max(widths[i], min(len(cell), limit))
+            if sum(widths) * len(rows) <= MOST_PADDING * (1000 + sum(len(cell) for row in rows for cell in row)):
+                break
         return "\n".join(" | ".join(c.ljust(widths[i]) for i, c in enumerate(row)).rstrip() for row in rows)
 
 
-def conceals(attributes: str) -> bool:
+def concealment(attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element is not displayed at all, and whether its text is hidden; None where its parent
+    decides. Hidden text, unlike an element not displayed, may hold visible elements."""
     if "hidden" not in attributes.lower() and "style" not in attributes.lower():
-        return False
+        return False, None
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    return "hidden" in found or bool(CONCEALED.search(found.get("style", "")))
+    style = found.get("style", "")
+    visibility = VISIBILITY.search(style)
+    return "hidden" in found or bool(NOT_DISPLAYED.search(style)), visibility and visibility[1].lower() != "visible"
 
 
 class Renderer:
@@ -82,7 +94,8 @@ class Renderer:
     writes the text of visible elements."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        self.hidden = False
         self.count: dict[str, int] = {}
         self.unseen = 0
         self.flows = [Flow()]
@@ -94,12 +107,16 @@ class Renderer:
             self.end_within(*ENDS[name])
         if name in BLOCKS and self.count.get("p"):
             self.end_within({"p"}, CELLS | {"table"})
-        unseen = name in UNSEEN or conceals(attributes)
+        unseen, hidden = concealment(attributes)
+        unseen = unseen or name in UNSEEN
         if name in VOID:
             if not (self.unseen or unseen):
                 self.void(name)
             return
-        self.open.append((name, unseen))
+        if len(self.open) == DEEPEST:
+            self.close()
+        self.open.append((name, unseen, self.hidden))
+        self.hidden = self.hidden if hidden is None else hidden
         self.count[name] = self.count.get(name, 0) + 1
         self.unseen += unseen
         if self.unseen:
@@ -119,7 +136,7 @@ class Renderer:
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
                 mark = f"{self.lists[-1]}. "
-            self.flows[-1].lead = "  " * min(20, max(0, len(self.lists) - 1)) + mark
+            self.flows[-1].lead = "  " * max(0, len(self.lists) - 1) + mark
 
     def void(self, name: str) -> None:
         if name == "br":
@@ -156,7 +173,7 @@ class Renderer:
             self.close()
 
     def close(self) -> None:
-        name, unseen = self.open.pop()
+        name, unseen, self.hidden = self.open.pop()
         self.count[name] -= 1
         visible = not self.unseen
         self.unseen -= unseen
@@ -184,7 +201,7 @@ class Renderer:
                 self.flows[-1].lead = ""
 
     def text(self, value: str) -> None:
-        if self.unseen or not value:
+        if self.unseen or self.hidden or not value:
             return
         if "&" in value:
             value = html.unescape(value)
@@ -199,17 +216,20 @@ def visible_text(page: str | None) -> str:
     """The text that a reader of ``page`` sees. Paragraphs, headings, lists and tables stand apart
     by a blank line, other blocks begin a line, list items carry marks and table cells line up.
     Scripts, styles, the head and elements hidden by attribute or inline style are left out.
-    Null and empty pages give an empty text."""
+    A tag or comment that never ends is text or ends with the page. Null and empty pages give an
+    empty text."""
     page = page or ""
     out, at = Renderer(), 0
+    last = page.rfind(">") + 1
     while at < len(page):
-        tag = TOKEN.search(page, at)
+        tag = TOKEN.search(page, at, last) if at < last else None
         if tag is None:
-            rest = page[at:]
-            out.text(rest)
+            out.text(page[at:].split("<!--")[0])
             break
         out.text(page[at:tag.start()])
         at = tag.end()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            break
         if tag[2]:
             name = tag[2].lower()
             if tag[1]:

@@ -38,13 +38,13 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids of a text under a byte-level BPE tokenizer file; special tokens' strings are plain text."""
+    """Token ids of a text under a byte-level BPE tokenizer file, as its own tokenizer gives them."""
 
     def __init__(self, definition: str) -> None:
         import tiktoken
         parsed = json.loads(definition)
-        special = {t["content"] for t in parsed["added_tokens"]}
-        ranks = byte_ranks({t: i for t, i in parsed["model"]["vocab"].items() if t not in special})
+        self.special = {t["content"] for t in parsed["added_tokens"]}
+        ranks = byte_ranks({t: i for t, i in parsed["model"]["vocab"].items() if t not in self.special})
         self.fast = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.definition = definition
 
@@ -52,9 +52,7 @@ class Encoder:
     def whole(self):
         """The file's own tokenizer, loaded for the few texts that need it."""
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_str(self.definition)
 
     def __call__(self, text: str) -> np.ndarray:
         parts, start = [], 0
@@ -62,8 +60,8 @@ class Encoder:
             cut = CUT.search(text, start + SEGMENT) if len(text) - start > SEGMENT else None
             end = cut.start() if cut else len(text)
             part = text[start:end]
-            ids = (self.whole.encode(part, add_special_tokens=False).ids if has_long_run(part)
-                   else self.fast.encode_ordinary(part))
+            slow = has_long_run(part) or any(token in part for token in self.special)
+            ids = self.whole.encode(part, add_special_tokens=False).ids if slow else self.fast.encode_ordinary(part)
             parts.append(np.array(ids, dtype="<u4"))
             start = end
         return np.concatenate(parts) if parts else np.zeros(0, dtype="<u4")

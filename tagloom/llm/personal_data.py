@@ -20,6 +20,7 @@ PATTERNS = {
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 BEFORE = 60
+LAST_WORDS = r"(?<!\S)\S++(?:\s++\S++)?+\s*+$"
 
 
 def digits(value: Column) -> Column:
@@ -42,7 +43,10 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def last(text: Column) -> Column:
-    return F.right(text, F.lit(BEFORE))
+    """An end of ``text`` that holds its last two words whole."""
+    end = F.right(text, F.lit(BEFORE))
+    enough = (F.length(text) <= BEFORE) | end.rlike(r"\s\S+\s+\S+\s*$")
+    return F.when(enough, end).otherwise(F.regexp_extract(text, LAST_WORDS, 0))
 
 
 def context(before: Column) -> Column:

@@ -12,17 +12,22 @@ RING_SLOTS = 4096
 SPLITS = 16
 
 
+def ring_slots(shards: int, points_per_shard: int) -> int:
+    """Slots of a ring that its points fill to half at most: ``RING_SLOTS``, or a greater power of two."""
+    return max(RING_SLOTS, 1 << (2 * shards * points_per_shard - 1).bit_length())
+
+
 def ring_points(shards: int, points_per_shard: int) -> dict[int, int]:
     """Ring slot -> shard of every virtual node. A taken slot passes the node on clockwise, and
-    shards are placed in order, so one more shard never moves the points of the others."""
-    if shards * points_per_shard > RING_SLOTS // 2:
-        raise ValueError(f"{shards} shards of {points_per_shard} points crowd a ring of {RING_SLOTS} slots")
+    shards are placed in order, so one more shard never moves the points of the others while the ring
+    keeps its size."""
+    slots = ring_slots(shards, points_per_shard)
     points: dict[int, int] = {}
     for shard in range(shards):
         for point in range(points_per_shard):
-            slot = zlib.crc32(f"shard {shard} point {point}".encode()) % RING_SLOTS
+            slot = zlib.crc32(f"shard {shard} point {point}".encode()) % slots
             while slot in points:
-                slot = (slot + 1) % RING_SLOTS
+                slot = (slot + 1) % slots
             points[slot] = shard
     return points
 
@@ -77,7 +82,7 @@ def shard_rows(df: DataFrame, key: str, shards: int, load_factor: float = 1.0,
     ``load_factor`` of 1 the counts of any two shards differ by at most one; at 1.25 a shard may
     hold a quarter more than the mean, and a new shard moves few rows besides its own.
 
-    Only row counts per ring cell (at most ``RING_SLOTS`` * ``SPLITS`` numbers at any size of
+    Only row counts per ring cell (``SPLITS`` for each of the ``ring_slots``, whatever the size of
     the table) reach the driver. Rows of one key are spread over splits, so a key that holds a
     third of the table is ranked by many tasks. Null keys hash like any other value, repeated
     rows each get a slot of their own, an empty table gives an empty result, and input columns
@@ -86,7 +91,7 @@ def shard_rows(df: DataFrame, key: str, shards: int, load_factor: float = 1.0,
     spark = df.sparkSession
     kept = df.drop("shard", "slot")
     row = F.monotonically_increasing_id()
-    slot = F.pmod(F.xxhash64(key), F.lit(RING_SLOTS))
+    slot = F.pmod(F.xxhash64(key), F.lit(ring_slots(shards, points_per_shard)))
     rows = stored(kept.select(F.struct("*").alias("row"), row.alias("number"), slot.alias("ring_slot"))
                   .withColumn("cell", (F.col("ring_slot") * SPLITS + F.pmod(F.xxhash64("number"), F.lit(SPLITS)))
                               .cast("int")), "shards")

@@ -50,7 +50,7 @@ def no_docs(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
-@pytest.mark.parametrize("shards", [1, 7, 40])
+@pytest.mark.parametrize("shards", [1, 7, 40, 1000])
 def test_shards_hold_equal_numbers_and_slots_have_no_gaps(docs, shards):
     out = sharding.shard_rows(docs.withColumn("shard", F.lit("old")), "doc_id", shards).toPandas()
     sizes = out.groupby("shard").size().reindex(range(shards), fill_value=0)
@@ -113,7 +113,7 @@ def test_close_fingerprints_finds_every_pair(spark):
 def test_packing_restores_every_token(docs, texts, tokenizer_path):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(tokenizer_path)
-    whole.encode_special_tokens = True
+    assert whole.encode("<|endoftext|>", add_special_tokens=False).ids == [50256]
     out = packing.pack_documents(docs, tokenizer_path, longest=256).toPandas()
     assert out.sequence_id.is_unique and set(out.doc_id) == set(texts) and "number" in out
     assert (out.length == 2 ** out.bucket).all() and out.length.max() == 256
@@ -123,6 +123,14 @@ def test_packing_restores_every_token(docs, texts, tokenizer_path):
         assert pieces.start.tolist() == np.cumsum([0, *pieces.length[:-1]]).tolist() and (pieces.doc_tokens == len(ids)).all()
 
 
+def test_special_tokens_in_long_texts_keep_their_ids(tokenizer_path, monkeypatch):
+    encode = packing.Encoder(open(tokenizer_path).read())
+    text = " ".join(["some words <|endoftext|> and <|endoftext|>more"] * 200)
+    expected = encode.whole.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(packing, "SEGMENT", 300)
+    assert encode(text).tolist() == expected and expected.count(50256) == 400
+
+
 def test_both_encoders_agree_on_odd_text(tokenizer_path, monkeypatch):
     encode = packing.Encoder(open(tokenizer_path).read())
     rng = random.Random(5)

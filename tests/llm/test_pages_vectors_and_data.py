@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -101,6 +102,14 @@ def test_learned_identifiers_are_found_next_to_others(spark):
     assert learned == {i: [("phone", "415-555-0177")] for i in range(12, 16)}
 
 
+def test_a_long_word_before_an_identifier_is_kept_whole(spark):
+    # Phone numbers here are made up for the test.
+    word = "https://example.com/" + "x" * 200
+    texts = [f"{'some text ' * 9}call {word} +1 415 555 01{i:02}" for i in range(5)] + [f"call {word} 415-555-0177", f"write {word} 415-555-0188"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    assert {r.id for r in found if r.learned} == {5}
+
+
 def test_identifiers_are_learned_through_chains_of_contexts(spark):
     # Phone numbers here are made up for the test; each step's are revealed by those of the step before.
     steps = [[f"+1 415 555 010{j}" for j in range(3)]] + [[f"555-{i}{j}0-0199" for j in range(3)] for i in range(5)]
@@ -185,3 +194,27 @@ def test_lattice_points_are_nearest():
     around = home[:, None] + embedding_dedup.STEPS
     assert len(embedding_dedup.STEPS) == 240
     assert (((points - home) ** 2).sum(axis=1) <= ((points[:, None] - around) ** 2).sum(axis=2).min(axis=1) + 1e-9).all()
+
+
+def test_long_cells_and_deep_lists_line_up():
+    rows = "".join(f"<tr><td>{'a' * n}<td>b" for n in (3, 100, 50))
+    assert [line.index("b") for line in html_text.visible_text(f"<table>{rows}</table>").split("\n")] == [103] * 3
+    deep = html_text.visible_text("".join(f"<ul><li>{i}" for i in range(30)))
+    assert deep.split("\n")[-1] == "  " * 29 + "- 29"
+
+
+def test_visible_parts_of_hidden_text_are_kept():
+    page = """a<div style="visibility:hidden">b<span style="visibility: visible">c</span>d</div>e<p style="display:none">f<b style="visibility:visible">g</b>"""
+    assert html_text.visible_text(page) == "a\nc\ne"
+    assert html_text.visible_text("a <!-- b > c") == "a" and html_text.visible_text("a > b <!-- c") == "a > b"
+
+
+@pytest.mark.parametrize("piece", ["x <y ", "<div>", "<p><span><div>", "<b>x", "<ul><li>a", "<table><tr><td>a", "<a '"])
+def test_broken_pages_take_time_in_proportion_to_their_length(piece):
+    def seconds(size):
+        start = time.process_time()
+        html_text.visible_text(piece * (size // len(piece)))
+        return time.process_time() - start
+
+    seconds(10_000)
+    assert seconds(400_000) < 3 * seconds(200_000) + 0.2
