@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -279,3 +280,16 @@ def test_checksums_of_pieces(spark, tokenizer_path):
     docs = spark.createDataFrame([(1, "made up")], "doc_id long, text string")
     row = packing.pack_documents(docs, tokenizer_path).select("*", F.crc32("token_ids").alias("crc")).first()
     assert row.crc == zlib.crc32(bytes(row.token_ids)) and hashlib.sha256(row.token_ids).digest()
+
+
+def test_documents_of_many_shared_lines_take_time_in_proportion(spark):
+    def seconds(lines):
+        text = "\n".join(f"a made-up line that many documents share, number {i}" for i in range(lines))
+        docs = spark.createDataFrame([(i, text) for i in range(6)] + [(0, "another text of document 0"), (None, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        out = line_dedup.drop_repeated_lines(docs).agg(F.sum("n_dropped"), F.sum(F.char_length("text"))).first()
+        assert tuple(out) == (5 * lines, 2 * len(text) + 26)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 3 * seconds(10_000) + 2
