@@ -21,11 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop lines that five or more documents share from all but one of them."""
-    kept = line_dedup.drop_repeated_lines(docs, min_chars=40, min_docs=5)
-    if "n_chars" in docs.columns:
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("row")
+    kept = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others), min_chars=40, min_docs=5)
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col(f"row.{c}") for c in docs.columns}
+    if "n_chars" in columns:
         shorter = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") > 0, shorter).otherwise(F.col("n_chars")))
-    return kept.select(docs.columns)
+        columns["n_chars"] = F.when(F.col("n_dropped") > 0, shorter).otherwise(columns["n_chars"])
+    return kept.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
