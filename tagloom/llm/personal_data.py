@@ -46,8 +46,9 @@ def last(text: Column) -> Column:
 
 
 def context(before: Column) -> Column:
-    """The two words at the end of ``before``."""
-    return lower_ascii(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1))
+    """The two words at the end of ``before``. A word that fills it, such as a long web address, counts
+    alone and by its end."""
+    return lower_ascii(F.regexp_extract(before, r"(\S+\s+\S+|^\S{30,})\s*$", 1))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -102,6 +102,15 @@ def test_learned_identifiers_are_found_next_to_others(spark):
     assert learned == {i: [("phone", "415-555-0177")] for i in range(12, 16)}
 
 
+def test_identifiers_behind_a_very_long_word_are_found(spark):
+    # Phone numbers here are made up for the test.
+    word, other = "https://example.com/" + "x" * 200, "https://example.com/" + "y" * 200
+    texts = [f"call {word} +1 415 555 01{i:02}" for i in range(5)] + [f"call {word} 415-555-0177",
+                                                                      f"call {other} 415-555-0188"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    assert {r.id for r in found.collect() if r.learned} == {5}
+
+
 def test_identifiers_are_learned_through_chains_of_contexts(spark):
     # Phone numbers here are made up for the test; each step's are revealed by those of the step before.
     steps = [[f"+1 415 555 010{j}" for j in range(3)]] + [[f"555-{i}{j}0-0199" for j in range(3)] for i in range(5)]
