@@ -181,6 +181,17 @@ def test_line_rules_for_missing_and_repeated_ids(spark):
     assert kept == [(0, line), (0, line), (1, ""), (1, ""), (2, ""), (3, ""), (4, ""), (9, line)]
 
 
+def test_a_document_that_meets_many_items_counts_each_word_once(spark):
+    # Every item shares most of its words with the next one; the text is made up.
+    text = [f"w{i}" for i in range(1500)]
+    suite = spark.createDataFrame([(f"q{i:03}", " ".join(text[3 * i:3 * i + 16])) for i in range(450)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, "nothing of it"), (3, " ".join(text[300:330]))], "id long, text string")
+    found = {r.id: r for r in decontamination.find_benchmark_text(docs, suite).collect()}
+    assert (found[1].n_hit, found[1].items) == (449 * 3 + 16, [f"q{i:03}" for i in range(450)])
+    assert (found[2].n_hit, found[2].items) == (0, [])
+    assert (found[3].n_hit, found[3].items) == (30, [f"q{i:03}" for i in range(99, 106)])
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     rng = random.Random(11)
     items = {"a": sentence(rng, 30), "b": sentence(rng, 13), "c": "Kabar LODEL", "d": "", "e": None, "f": sentence(rng, 20)}
