@@ -6,6 +6,8 @@ Each public function takes ``(spark, root)``; ``root`` holds ``search_results``,
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -295,22 +297,49 @@ def _committed_days(spark: SparkSession, progress: str) -> list:
     return [r["day"] for r in spark.read.parquet(progress).select("day").collect()]
 
 
-def training_sets_by_day(pages_rows: DataFrame, rules: DataFrame, tags: DataFrame, days: list) -> DataFrame:
+def page_versions(pages: DataFrame) -> DataFrame:
+    """Which page answers each (query, offset) from which ``day`` on, and ``until`` which day another
+    one does (null: it still does). ``pages`` are status-200 responses with the ``day`` they count from;
+    one that is older than the page already known never becomes a version."""
+    latest = S.latest_ok_pages(pages, by=("day",)).withColumn("order", F.struct("requested_at", "response_id"))
+    by_day = Window.partitionBy("query", "offset").orderBy("day")
+    known = F.max("order").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    newer = latest.withColumn("known", known).where(F.col("known").isNull() | (F.col("order") > F.col("known")))
+    return newer.withColumn("until", F.lead("day").over(by_day)).drop("order", "known")
+
+
+def class_reach(versions: DataFrame, rules: DataFrame, first: date, n: int) -> DataFrame:
+    """Per class, a rank up to which it has ``n`` photo hits on every day since ``first``: hits beyond
+    it never get past the cap. Classes with fewer hits are left out."""
+    photos = F.size(F.filter("images", lambda h: h.image_type == "photo"))
+    last_rank = F.col("offset") + F.array_max(F.transform("images", lambda h: h.position))
+    lasting = (versions.where(F.col("images").isNotNull())
+               .select("query", "offset", "day", photos.alias("photos"), last_rank.alias("last_rank"))
+               .groupBy("query", "offset").agg(F.min("day").alias("since"), F.min("photos").alias("photos"),
+                                               F.max("last_rank").alias("last_rank")).where(F.col("since") == F.lit(first)))
+    so_far = Window.partitionBy("project", "tag_name").orderBy("offset", "query")
+    return (S.label_hits(lasting, rules)
+            .select("project", "tag_name", F.sum("photos").over(so_far).alias("hits"),
+                    F.max("last_rank").over(so_far).alias("reach"))
+            .where(F.col("hits") >= n).groupBy("project", "tag_name").agg(F.min("reach").alias("reach")))
+
+
+def training_sets_by_day(versions: DataFrame, rules: DataFrame, tags: DataFrame, days: list[date]) -> DataFrame:
     """The training set as of the end of each day in ``days``, keyed by ``as_of``.
 
-    ``pages_rows`` are status-200 responses (below the page limit) with their ingest ``day``;
-    a row counts for every listed day on or after its own. Only the latest page per (query, offset)
-    and day is repeated for later days, and every later step is keyed by ``as_of`` first.
+    Every version of a page is labelled once. Only hits that the per-class cap may let through are
+    then repeated for the days on which their page is current, so the work of a day depends on the
+    number of classes and the cap, not on how many pages are known.
     """
-    first, last = days[0], days[-1]
-    targets = F.sequence(F.greatest(F.col("day"), F.lit(first)), F.lit(last))
-    per_day = S.latest_ok_pages(pages_rows, by=("day",)).withColumn("status", F.lit(200))
-    state = S.latest_ok_pages(per_day.withColumn("as_of", F.explode(targets)).drop("day"), by=("as_of",))
-    hits = S.photo_hits(S.explode_hits(state, keep=["as_of", "query", "offset", "response_id"]))
-    labelled = S.label_hits(hits.select("as_of", "query", "offset", "response_id", "position", "rank",
-                                        "content_url"), rules)
-    capped = S.cap_per_class(labelled, CAP, by=("as_of",))
-    return S.training_examples(capped, tags, SHOP_DOMAIN, ASSET_DOMAIN, by=("as_of",)), state
+    hits = S.photo_hits(S.explode_hits(versions, keep=["query", "offset", "response_id", "day", "until"]))
+    labelled = S.label_hits(hits.select("query", "offset", "response_id", "position", "rank", "content_url", "day",
+                                        "until"), rules)
+    reach = class_reach(versions, rules, days[0], CAP)
+    near = labelled.join(reach, ["project", "tag_name"], "left").where(F.coalesce(F.col("rank") <= F.col("reach"), F.lit(True)))
+    current = F.filter(F.array(*[F.lit(d) for d in days]),
+                       lambda d: (d >= F.col("day")) & F.coalesce(d < F.col("until"), F.lit(True)))
+    capped = S.cap_per_class(near.withColumn("as_of", F.explode(current)), CAP, by=("as_of",))
+    return S.training_examples(capped, tags, SHOP_DOMAIN, ASSET_DOMAIN, by=("as_of",))
 
 
 def incremental_training_set(spark: SparkSession, root: str, out: str | None = None,
@@ -319,9 +348,9 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
 
     After day d commits, ``table/day=d`` equals the training set over every response ingested
     up to the end of d; a late response counts on the day it lands. The state carried from one
-    run to the next is the latest status-200 page per (query, offset) - bounded by queries x
-    pages, not by the responses seen. Days still to apply are taken in runs of up to
-    ``days_per_run`` days (one Spark job per run): each run folds its days into the state,
+    run to the next is the current page per (query, offset) - bounded by queries x pages, not by
+    the responses seen. Days still to apply are taken in runs of up to ``days_per_run`` days: each
+    run reads only the responses of its days, stores which pages they change from which day on,
     writes one committed partition per day, then records those days in ``progress``. A
     restart resumes after the last recorded day, so no day is applied twice. ``stop_after``
     ends after that many runs (a planned stop); the returned table is the last committed one.
@@ -339,15 +368,16 @@ def incremental_training_set(spark: SparkSession, root: str, out: str | None = N
     runs = 0
     while todo and (stop_after is None or runs < stop_after):
         chunk, todo = todo[:days_per_run], todo[days_per_run:]
-        rows = ok.withColumn("day", F.to_date("ingested_at")).where(F.col("day").between(chunk[0], chunk[-1]))
+        rows = ok.where((F.col("ingested_at") >= F.lit(chunk[0])) & (F.col("ingested_at") < F.lit(chunk[-1] + timedelta(1))))
+        rows = rows.withColumn("day", F.to_date("ingested_at"))
         if last is not None:
-            prev = spark.read.parquet(sub(state_root, f"day={last}"))
-            rows = rows.unionByName(prev.select("query", "offset", "response_id", "requested_at", "ingested_at",
-                                                "images", F.lit(200).alias("status"), F.lit(chunk[0]).alias("day")))
-        examples, state = training_sets_by_day(rows, rules, tags, chunk)
-        write_table(examples.withColumnRenamed("as_of", "day"), table_root, partition_by=["day"])
-        final_state = state.where(F.col("as_of") == F.lit(chunk[-1])).drop("as_of")
-        write_table(final_state, sub(state_root, f"day={chunk[-1]}"))
+            before = spark.read.parquet(sub(state_root, f"day={last}")).where(F.col("until").isNull())
+            rows = rows.unionByName(before.drop("until").withColumns({"status": F.lit(200), "day": F.lit(chunk[0])}))
+        state = sub(state_root, f"day={chunk[-1]}")
+        write_table(page_versions(rows), state)
+        examples = training_sets_by_day(spark.read.parquet(state), rules, tags, chunk)
+        # One file a day, unless a day's table is large.
+        write_table(examples.withColumnRenamed("as_of", "day").hint("rebalance", "day"), table_root, partition_by=["day"])
         spark.createDataFrame([(d,) for d in chunk], "day date").write.mode("append").parquet(progress)
         last = chunk[-1]
         runs += 1

@@ -1,6 +1,7 @@
 """Laws of the search training-set jobs: idempotence, exact partitions, brute-force search,
 per-day incremental state and saved stage chains."""
 
+import datetime as dt
 import os
 import re
 from datetime import datetime
@@ -110,6 +111,37 @@ def test_incremental_days_equal_full_job_on_prefix(spark, odd_dir, tmp_path):
     assert multiset(final.collect()) == multiset(want)
 
 
+def test_daily_sets_repeat_only_hits_that_the_cap_may_keep(spark, monkeypatch):
+    """Pages that are replaced by fuller, emptier and older ones, in classes below and above the cap."""
+    monkeypatch.setattr(J, "CAP", 15)
+    days = [dt.date(2026, 1, d) for d in (1, 2, 4, 5)]
+    rows, number = [], 0
+    for day in range(4):
+        for query, pages in (("boots", range(0, 60, 10)), ("boots2", range(0, 30, 10)), ("hats", range(0, 10, 10))):
+            for offset in pages:
+                number += 1
+                if day and (number * 7) % 3:
+                    continue
+                at = dt.datetime.combine(days[day], dt.time()) - dt.timedelta(days=2 if number % 4 == 0 else 0)
+                hits = [(i, f"https://shop.example.com/{query}/{(offset + i * number) % 97}", "photo" if (i + number) % 5 else "line")
+                        for i in range(number % 11)]
+                rows.append((query, offset, number, at, days[day], 200, hits))
+    responses = spark.createDataFrame(rows, "query string, offset long, response_id long, requested_at timestamp, day date, status int, "
+                                            "images array<struct<position:long,content_url:string,image_type:string>>")
+    responses = responses.withColumn("ingested_at", F.col("day").cast("timestamp"))
+    rules = spark.createDataFrame([(1, "p", "search", "boots", ["boot"], 0), (2, "p", "search", "boots2", ["boot"], 0),
+                                   (3, "p", "search", "hats", ["hat"], 1)],
+                                  "rule_id long, project string, source string, request string, tag_names array<string>, class_ord int")
+    tags = spark.createDataFrame([("p", "boot", "t1", days[0]), ("p", "hat", "t2", days[0])],
+                                 "project string, tag_name string, tag_id string, created_at date")
+    versions = J.page_versions(responses).cache()
+    assert {r.tag_name for r in J.class_reach(versions, rules, days[0], 15).collect()} == {"boot"}
+    got = J.training_sets_by_day(versions, rules, tags, days).collect()
+    for day in days:
+        want = J.build_search_training_set(responses.where(F.col("day") <= F.lit(day)), rules, tags, cap=15)["examples"]
+        assert multiset([r[1:] for r in got if r.as_of == day]) == multiset([tuple(r) for r in want.collect()]), day
+
+
 def test_stage_chain_reloads_with_parameters(spark, sf001, tmp_path):
     from pyspark.ml import PipelineModel
 
