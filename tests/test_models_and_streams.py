@@ -5,6 +5,7 @@ import os
 import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom.operators import similarity as SIM
@@ -167,3 +168,15 @@ def test_streaming_listing_cards_equal_batch_and_restart(spark, odd_dir, tmp_pat
     stream = multiset(ST.streaming_listing_cards(spark, land, out=out).collect())
     assert stream == multiset(listing_jobs.listing_training_set(spark, land, out=str(tmp_path / "b")).collect())
     assert multiset(ST.streaming_listing_cards(spark, land, out=out).collect()) == stream
+
+
+@pytest.mark.parametrize("job, names", [
+    (ST.hourly_class_hits, ["search_results", "request_labels"]),
+])
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, job, names):
+    files, folders = str(tmp_path / "files"), str(tmp_path / "folders")
+    copy_tables(sf001, files, names)
+    for n in names:
+        spark.read.parquet(os.path.join(files, f"{n}.parquet")).repartition(3).write.parquet(os.path.join(folders, f"{n}.parquet"))
+    from_files = multiset(job(spark, files, out=str(tmp_path / "a")).collect())
+    assert from_files and multiset(job(spark, folders, out=str(tmp_path / "b")).collect()) == from_files
