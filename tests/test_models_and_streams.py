@@ -175,6 +175,7 @@ def test_streaming_listing_cards_equal_batch_and_restart(spark, odd_dir, tmp_pat
     (ST.streaming_command_intents, ["utterances"]),
     (ST.streaming_document_sentiment, ["text_docs", "lexicon"]),
     (ST.streaming_listing_cards, ["listing_pages", "request_labels", "vision_tags"]),
+    (ST.streaming_search_ingest, ["search_results"]),
 ])
 def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, job, names):
     files, folders = str(tmp_path / "files"), str(tmp_path / "folders")
