@@ -5,6 +5,7 @@ import os
 import shutil
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +185,17 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path, job, name
         spark.read.parquet(os.path.join(files, f"{n}.parquet")).repartition(3).write.parquet(os.path.join(folders, f"{n}.parquet"))
     from_files = multiset(job(spark, files, out=str(tmp_path / "a")).collect())
     assert from_files and multiset(job(spark, folders, out=str(tmp_path / "b")).collect()) == from_files
+
+
+def test_a_query_block_keeps_k_neighbours_over_all_corpus_blocks():
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((60, 4))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    members = [[{"photo_id": i, "emb": vectors[i].tolist()} for i in range(start, start + 10)] for start in range(0, 60, 10)]
+    kind = pa.list_(pa.struct([("photo_id", pa.int64()), ("emb", pa.list_(pa.float64()))]))
+    batch = pa.RecordBatch.from_arrays([pa.array(["v"] * 6), pa.array([members[0]] * 6, kind), pa.array(members, kind)],
+                                       names=["model_version", "q", "c"])
+    rows = pa.Table.from_batches(SIM.top_k_pairs(3, chunk=4)([batch])).to_pylist()
+    got = {i: [r["neighbor_photo_id"] for r in rows if r["photo_id"] == i] for i in range(10)}
+    want = brute_top_k([("v", i, v) for i, v in enumerate(vectors)], 3)
+    assert len(rows) == 30 and got == {i: want["v", i] for i in range(10)}
