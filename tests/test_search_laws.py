@@ -33,6 +33,11 @@ def test_rebalance_holds_exactly_n_partitions(spark, sf001):
         "response_id", "idx", F.col("url").alias("content_url")).collect())
 
 
+def test_rebalance_deals_out_responses_before_it_opens_them(spark, sf001):
+    plan = J.rebalance(spark, sf001, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Repartition 2")
+
+
 def test_ensure_tags_is_idempotent_and_ids_are_fresh(spark, sf001):
     first = J.tables(spark, sf001, "vision_tags", "request_labels")
     tags, rules = first
