@@ -43,3 +43,9 @@ def peak(work):
 def test_large_images_are_capped_strip_by_strip():
     img = np.random.default_rng(2).integers(0, 256, (1500, 2000, 3), np.uint8)
     assert peak(lambda: IM.resize(img, 1600, 1200)) < 16 * MB
+
+
+def test_models_read_pixels_where_they_lie(spark):
+    batch = photos(64, 400)
+    run = IM.score_images(Rows(), lambda: lambda x: x[:, 0, 0], batch_size=4).run
+    assert peak(lambda: [b.num_rows for b in run([batch])]) < 10 * MB
