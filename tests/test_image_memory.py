@@ -49,3 +49,9 @@ def test_models_read_pixels_where_they_lie(spark):
     batch = photos(64, 400)
     run = IM.score_images(Rows(), lambda: lambda x: x[:, 0, 0], batch_size=4).run
     assert peak(lambda: [b.num_rows for b in run([batch])]) < 10 * MB
+
+
+def test_preparation_holds_one_large_image_at_a_time():
+    batch = photos(30, 700)
+    run = IM.prepare_images(Rows()).run
+    assert peak(lambda: [b.num_rows for b in run([batch])]) < 20 * MB
