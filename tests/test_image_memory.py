@@ -55,3 +55,8 @@ def test_preparation_holds_one_large_image_at_a_time():
     batch = photos(30, 700)
     run = IM.prepare_images(Rows()).run
     assert peak(lambda: [b.num_rows for b in run([batch])]) < 20 * MB
+
+
+def test_crops_are_passed_on_before_they_pile_up():
+    sizes = [b.nbytes for b in IM.center_crop(Rows()).run([photos(40, 600)])]
+    assert len(sizes) > 1 and max(sizes) < 10 * MB
