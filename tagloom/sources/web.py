@@ -86,12 +86,13 @@ def host_of(url: str) -> Column:
 
 def fetch_urls(df: DataFrame, url_col: str = "url", make_transport: Callable[[], Transport] = session_transport,
                timeout: float = 10.0, retries: int = 2, backoff: float = 0.5, headers: dict | None = None,
-               partitions: int | None = None, tasks_per_host: int = 4, pause: float = 0.0,
+               partitions: int | None = None, tasks_per_host: int | None = None, pause: float = 0.0,
                group_bytes: int = 16 << 20) -> DataFrame:
     """GET every distinct non-null URL of ``url_col`` once: url, status, content, error, attempts.
 
     URLs are dealt over ``partitions`` tasks (by default as many as the session's shuffles have), a
-    host's to at most ``tasks_per_host`` of them. Each waits ``pause`` seconds between two requests to one
+    host's to at most ``tasks_per_host`` of them: four by default, or all if the caller names
+    ``partitions`` and no pause. Each waits ``pause`` seconds between two requests to one
     host, so no host gets more than ``tasks_per_host / pause`` requests a second. Answers are passed on
     whenever ``group_bytes`` of them have come together.
     """
@@ -116,9 +117,10 @@ def fetch_urls(df: DataFrame, url_col: str = "url", make_transport: Callable[[],
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     urls = df.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct().withColumn("host", host_of("url"))
+    spread = tasks_per_host is None and partitions is not None and not pause
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("url"), F.lit(tasks_per_host))
-    return urls.repartition(partitions, "host", part).sortWithinPartitions("host").mapInArrow(run, FETCH_SCHEMA)
+    key = ["url"] if spread else ["host", F.pmod(F.xxhash64("url"), F.lit(tasks_per_host or 4))]
+    return urls.repartition(partitions, *key).sortWithinPartitions("host").mapInArrow(run, FETCH_SCHEMA)
 
 
 def stored_answers(df: DataFrame, answers: DataFrame, url_col: str = "url") -> DataFrame:
