@@ -60,3 +60,15 @@ def test_preparation_holds_one_large_image_at_a_time():
 def test_crops_are_passed_on_before_they_pile_up():
     sizes = [b.nbytes for b in IM.center_crop(Rows()).run([photos(40, 600)])]
     assert len(sizes) > 1 and max(sizes) < 10 * MB
+
+
+def test_each_line_of_an_enlarged_image_is_blended_across_once():
+    class Counted(np.ndarray):
+        taken = 0
+
+        def __getitem__(self, at):
+            Counted.taken += len(at)
+            return np.asarray(self)[at]
+
+    pixels = np.arange(33 * 20 * 3, dtype=np.uint8).reshape(33, 20, 3)
+    assert (IM.resize(pixels.view(Counted), 256, 256) == IM.resize(pixels, 256, 256)).all() and Counted.taken == 33
